@@ -1,0 +1,14 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return, used to test them."""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    """Map query name -> SQL text, one ``<name>.sql`` file per query in this package."""
+    out = {}
+    for entry in resources.files(__package__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[: -len(".sql")]] = entry.read_text()
+    return out
