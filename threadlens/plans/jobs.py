@@ -19,11 +19,15 @@ from threadlens.operators import text as text_ops
 from threadlens.operators import yake
 from threadlens.operators.sentiment import lemmatize as lemmatize_tokens
 from threadlens.operators.sentiment import text_sentiment
+from threadlens.operators import links as link_ops
+from threadlens.operators import pages as page_ops
+from threadlens.plans import harvest
 from threadlens.plans import keywords as kw
 from threadlens.plans import posts as posts_plan
 from threadlens.plans import report as report_plan
 from threadlens.session import read_table, run_folder, tune
 from threadlens.sources import comment_trees as trees
+from threadlens.sources import crawl
 from threadlens.sources import dictionaries as dicts
 from threadlens.sources import files
 
@@ -198,3 +202,103 @@ def positive_attention_report_job(spark: SparkSession, folder: str) -> DataFrame
         lines, read_table(spark, folder, "lemma_lines"), read_table(spark, folder, "lexicon_lines"), _stop(spark)
     )
     return files.write_report(report, out).select(*report_plan.REPORT_COLUMNS)
+
+
+# Stored pages --------------------------------------------------------------------------------
+
+def _pages(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "crawl_pages")
+
+
+def _communities(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "communities")
+
+
+def usable_fetches_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest good fetch per page; rejected rows are counted per reason beside the run."""
+    _start(spark)
+    pages = _pages(spark, folder)
+    crawl.fetch_rejections(pages).write.mode("overwrite").parquet(
+        os.path.join(run_folder(spark, "usable_fetches"), "rejections"))
+    return crawl.usable_fetches(pages)
+
+
+def fetch_health_job(spark: SparkSession, folder: str) -> DataFrame:
+    _start(spark)
+    return crawl.fetch_health(_pages(spark, folder))
+
+
+def top_tab_links_job(spark: SparkSession, folder: str) -> DataFrame:
+    _start(spark)
+    listings = crawl.usable_fetches(_pages(spark, folder), "listing")
+    return page_ops.nth_menu_link(listings).select("page_id", "url", "top_href")
+
+
+def listing_links_job(spark: SparkSession, folder: str) -> DataFrame:
+    _start(spark)
+    return harvest.listing_links(_pages(spark, folder)).select("page_id", "link_pos", "href", "anchor_text")
+
+
+def daily_post_links_job(spark: SparkSession, folder: str) -> DataFrame:
+    _start(spark)
+    return harvest.post_links(_pages(spark, folder), _communities(spark, folder))
+
+
+def thread_comments_job(spark: SparkSession, folder: str) -> DataFrame:
+    _start(spark)
+    return harvest.thread_pages(_pages(spark, folder)).select("page_id", "run_date", "community", "url", "comments")
+
+
+def missing_thread_pages_job(spark: SparkSession, folder: str) -> DataFrame:
+    _start(spark)
+    return harvest.missing_thread_pages(_pages(spark, folder), _communities(spark, folder))
+
+
+def links_per_community_job(spark: SparkSession, folder: str) -> DataFrame:
+    _start(spark)
+    pages = _pages(spark, folder)
+    listings = crawl.usable_fetches(pages, "listing")
+    return link_ops.links_per_community(listings, page_ops.extract_links(listings), _communities(spark, folder))
+
+
+def collect_links_job(spark: SparkSession, folder: str) -> DataFrame:
+    _start(spark)
+    return link_ops.collect_links(harvest.post_links(_pages(spark, folder), _communities(spark, folder)))
+
+
+def harvest_threads_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily crawl job over every run date: threads, comment-tree files, link matrices
+    and comment totals, written under a fresh run folder."""
+    _start(spark)
+    pages, communities = _pages(spark, folder), _communities(spark, folder)
+    out = run_folder(spark, "harvest_threads")
+    threads = files.write_partitioned(harvest.harvest_threads(pages, communities), os.path.join(out, "threads"))
+    days = files.run_dates(threads)
+    harvest.write_comment_tree(threads, communities, out, days)
+    harvest.write_link_matrix(pages, communities, out, days)
+    harvest.total_comments(threads).write.mode("overwrite").parquet(os.path.join(out, "total_comments"))
+    return threads.select(*harvest.THREAD_COLUMNS)
+
+
+def total_comments_job(spark: SparkSession, folder: str) -> DataFrame:
+    _start(spark)
+    return harvest.total_comments(harvest.harvest_threads(_pages(spark, folder), _communities(spark, folder)))
+
+
+def write_comment_tree_job(spark: SparkSession, folder: str) -> DataFrame:
+    _start(spark)
+    threads = harvest.harvest_threads(_pages(spark, folder), _communities(spark, folder))
+    return harvest.write_comment_tree(threads, _communities(spark, folder), run_folder(spark, "write_comment_tree"))
+
+
+def write_link_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
+    _start(spark)
+    return harvest.write_link_matrix(_pages(spark, folder), _communities(spark, folder),
+                                     run_folder(spark, "write_link_matrix"))
+
+
+def read_link_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
+    _start(spark)
+    out = run_folder(spark, "read_link_matrix")
+    harvest.write_link_matrix(_pages(spark, folder), _communities(spark, folder), out)
+    return harvest.read_link_matrix(spark, out)
