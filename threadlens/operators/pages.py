@@ -41,8 +41,7 @@ def element_start(tag: str, attr: str, value: str) -> str:
 
 def from_element(html: Column, tag: str, attr: str, value: str) -> Column:
     """The markup from the first matching start tag to the end ('' when there is none)."""
-    start = F.regexp_instr(html, F.lit(element_start(tag, attr, value)))
-    return F.when(start > 0, html.substr(start, F.lit(1 << 30))).otherwise(F.lit(""))
+    return F.regexp_extract(html, "(" + element_start(tag, attr, value) + ".*)", 1)
 
 
 # Menu ---------------------------------------------------------------------------------------
