@@ -17,7 +17,8 @@ from threadlens.operators.links import DAY_COMMUNITY, daily_post_links, for_each
 from threadlens.operators.ordering import index_within_groups
 from threadlens.operators.pages import extract_links, thread_comments
 from threadlens.sources.crawl import usable_fetches
-from threadlens.sources.files import run_dates, stamp, write_partitioned
+from threadlens.session import list_paths
+from threadlens.sources.files import per_day, run_dates, stamp, write_partitioned
 
 THREAD_COLUMNS = ["run_date", "community", "link", "link_pos", "comments"]
 
@@ -72,13 +73,14 @@ def total_comments(threads: DataFrame) -> DataFrame:
 
 def _dated_text(table: DataFrame, root: str, name_format: str, days: list) -> list[str]:
     """Write one text folder per day from a stored (run_date, line_order, line) table."""
-    written = []
-    for day in days:
+
+    def write(day) -> str:
         path = os.path.join(root, name_format.format(stamp=stamp(day)))
         (table.where(F.col("run_date") == F.lit(day)).repartition(1).sortWithinPartitions("line_order")
          .select("line").write.mode("overwrite").text(path))
-        written.append(path)
-    return written
+        return path
+
+    return per_day(write, days)
 
 
 def comment_tree_lines(threads: DataFrame, communities: DataFrame, days: list) -> DataFrame:
@@ -137,7 +139,10 @@ def link_matrix_lines(cells: DataFrame, communities: DataFrame, days: list) -> D
     listed community in seed_pos order, padded with empty cells to n."""
     per = cells.groupBy(*DAY_COMMUNITY).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("cell", "link"))), lambda x: x["link"]).alias("links"))
-    width = per.groupBy("run_date").agg(F.max(F.size("links")).alias("n"))
+    spark = cells.sparkSession
+    day_rows = spark.createDataFrame([(d,) for d in days], "run_date date")
+    width = day_rows.join(per.groupBy("run_date").agg(F.max(F.size("links")).alias("n")), "run_date", "left").select(
+        "run_date", F.coalesce("n", F.lit(0)).alias("n"))
     grid = for_each_day(communities.select("seed_pos", "community"), days)
     rows = grid.join(per, DAY_COMMUNITY, "left").join(width, "run_date", "left").withColumn(
         "n", F.coalesce("n", F.lit(0)))
@@ -167,14 +172,6 @@ def write_link_matrix(pages: DataFrame, communities: DataFrame, root: str, days:
     return read_link_matrix(pages.sparkSession, root, keep_padding=True)
 
 
-def _list_paths(spark: SparkSession, pattern: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(pattern)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(path) or []
-    return sorted(str(s.getPath().toString()) for s in found)
-
-
 def read_link_matrix(spark: SparkSession, root: str, keep_padding: bool = False) -> DataFrame:
     """Read the wide link-matrix files back as long rows: run_date (from the file stamp),
     community (the unnamed first column), link_pos (the column name) and link.
@@ -185,14 +182,13 @@ def read_link_matrix(spark: SparkSession, root: str, keep_padding: bool = False)
     from threadlens.functions.scalar import stamp_to_date
 
     parts = []
-    for path in _list_paths(spark, os.path.join(root, "*_forum_links.csv")):
+    for path in list_paths(spark, os.path.join(root, "*_forum_links.csv")):
         df = spark.read.options(header="true", multiLine="true", escape='"').csv(path)
-        values = [c for c in df.columns if c != "_c0"]
+        values = [c for c in df.columns if c.isdigit()]
         day = stamp_to_date(F.lit(path.rstrip("/").split("/")[-1]))
-        if values:
-            long = df.unpivot(["_c0"], values, "link_pos", "link")
-        else:
-            long = df.select("_c0", F.lit(None).cast("string").alias("link_pos"), F.lit(None).cast("string").alias("link"))
+        if not values:
+            continue
+        long = df.unpivot(["_c0"], values, "link_pos", "link")
         parts.append(long.select(day.alias("run_date"), F.col("_c0").alias("community"),
                                  F.col("link_pos").cast("int").alias("link_pos"), "link"))
     if not parts:

@@ -18,10 +18,11 @@ from threadlens.functions.scalar import sentiment_label as label_of
 from threadlens.operators import text as text_ops
 from threadlens.operators import yake
 from threadlens.operators.sentiment import lemmatize as lemmatize_tokens
-from threadlens.operators.sentiment import text_sentiment
+from threadlens.operators import ordering
+from threadlens.operators.sentiment import positive_terms, text_sentiment
 from threadlens.operators import links as link_ops
 from threadlens.operators import pages as page_ops
-from threadlens.plans import harvest
+from threadlens.plans import analytics, daily, harvest
 from threadlens.plans import keywords as kw
 from threadlens.plans import posts as posts_plan
 from threadlens.plans import report as report_plan
@@ -302,3 +303,219 @@ def read_link_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "read_link_matrix")
     harvest.write_link_matrix(_pages(spark, folder), _communities(spark, folder), out)
     return harvest.read_link_matrix(spark, out)
+
+
+# Daily runs and reports ----------------------------------------------------------------------
+
+def _dicts(spark: SparkSession, folder: str):
+    return read_table(spark, folder, "lemma_lines"), read_table(spark, folder, "lexicon_lines")
+
+
+def daily_run_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One stored-page run date (2024-05-06 by default): files and report of that day."""
+    _start(spark)
+    lemma_lines, lexicon_lines = _dicts(spark, folder)
+    return daily.daily_run(_pages(spark, folder), _communities(spark, folder), lemma_lines, lexicon_lines,
+                           _stop(spark), run_folder(spark, "daily_run"))
+
+
+def _backfill(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    lemma_lines, lexicon_lines = _dicts(spark, folder)
+    return daily.backfill_reports(read_table(spark, folder, "comment_trees"), _pages(spark, folder),
+                                  _communities(spark, folder), lemma_lines, lexicon_lines, _stop(spark),
+                                  root or run_folder(spark, "backfill_reports"))
+
+
+def backfill_reports_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports of every run date of both eras in one table partitioned by run_date."""
+    _start(spark)
+    return _backfill(spark, folder)
+
+
+def read_dated_reports_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill, then read every dated report folder back with its run date."""
+    _start(spark)
+    root = run_folder(spark, "read_dated_reports")
+    _backfill(spark, folder, root)
+    return files.read_dated_reports(spark, os.path.join(root, "results"))
+
+
+def legacy_staged_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The original staged route, cut text and positional pairing included."""
+    _start(spark)
+    lemma_lines, lexicon_lines = _dicts(spark, folder)
+    return daily.legacy_staged_report(read_table(spark, folder, "comment_trees"), lemma_lines, lexicon_lines,
+                                      _stop(spark), run_folder(spark, "legacy_staged_report"))
+
+
+def post_csv_round_trip_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write quoted staging files per run date and read them back unchanged."""
+    _start(spark)
+    root = run_folder(spark, "post_csv_round_trip")
+    files.write_post_csv(_tree_posts(spark, folder), root)
+    return files.read_post_csv(spark, root)
+
+
+def with_row_index_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense 0-based ids of posts in (run_date, link, community) order."""
+    _start(spark)
+    posts = _tree_posts(spark, folder).select(*POST_KEY)
+    return ordering.with_row_index(posts, ["run_date", "link", "community"])
+
+
+def zip_join_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Pair post links with keyword scores computed and partitioned separately, by position."""
+    _start(spark)
+    posts = _tree_posts(spark, folder).select(*POST_KEY)
+    scored = kw.keyword_sentiment(_tree_keywords(spark, folder), _lemmas(spark, folder), _lexicon(spark, folder))
+    order = ["run_date", "link", "community"]
+    left = posts.repartition(3)
+    right = scored.select(*order, "result_score_double").repartition(5, "result_score_double")
+    paired = ordering.zip_join(left.select(*order), right.select(*[F.col(c).alias("_" + c) for c in order],
+                                                                   "result_score_double"),
+                               order, ["_" + c for c in order])
+    return paired.select("row_id", "link", "result_score_double")
+
+
+# Analytics -----------------------------------------------------------------------------------
+
+def seed_urls_job(spark: SparkSession, folder: str) -> DataFrame:
+    _start(spark)
+    return analytics.seed_urls(_communities(spark, folder))
+
+
+def _threads(spark: SparkSession, folder: str) -> DataFrame:
+    return harvest.harvest_threads(_pages(spark, folder), _communities(spark, folder))
+
+
+def _unified(spark: SparkSession, folder: str) -> DataFrame:
+    return posts_plan.unified_posts(_tree_posts(spark, folder), _threads(spark, folder))
+
+
+def _all_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts of both eras keyed by (run_date, community, link)."""
+    trees_posts = trees.parse_comment_trees(read_table(spark, folder, "comment_trees")).select(*POST_KEY)
+    return trees_posts.unionByName(_threads(spark, folder).select(*POST_KEY))
+
+
+def unified_posts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One post-text table across both eras, written partitioned by run_date."""
+    _start(spark)
+    table = files.write_partitioned(_unified(spark, folder), os.path.join(run_folder(spark, "unified_posts"), "posts"))
+    return table.select(*POST_KEY, "source", "n_comments", "text")
+
+
+def community_daily_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    _start(spark)
+    return analytics.community_daily_summary(_threads(spark, folder), _backfill(spark, folder))
+
+
+def keyword_trends_job(spark: SparkSession, folder: str) -> DataFrame:
+    _start(spark)
+    return analytics.keyword_trends(_tree_keywords(spark, folder))
+
+
+def recurring_posts_job(spark: SparkSession, folder: str) -> DataFrame:
+    _start(spark)
+    return analytics.recurring_posts(_all_posts(spark, folder))
+
+
+def crosspost_links_job(spark: SparkSession, folder: str) -> DataFrame:
+    _start(spark)
+    return analytics.crosspost_links(_all_posts(spark, folder))
+
+
+def crosspost_community_groups_job(spark: SparkSession, folder: str) -> DataFrame:
+    _start(spark)
+    return analytics.crosspost_community_groups(analytics.crosspost_links(_all_posts(spark, folder)),
+                                                _communities(spark, folder))
+
+
+def report_day_over_day_job(spark: SparkSession, folder: str) -> DataFrame:
+    _start(spark)
+    return analytics.report_day_over_day(_backfill(spark, folder))
+
+
+def top_communities_by_attention_job(spark: SparkSession, folder: str) -> DataFrame:
+    _start(spark)
+    return analytics.top_communities_by_attention(_backfill(spark, folder))
+
+
+def lexicon_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    _start(spark)
+    return analytics.lexicon_coverage(_tree_posts(spark, folder), _lemmas(spark, folder), _lexicon(spark, folder))
+
+
+def _all_comments(spark: SparkSession, folder: str) -> DataFrame:
+    tree_threads = trees.parse_comment_trees(read_table(spark, folder, "comment_trees"))
+    return analytics.comment_rows(tree_threads, _threads(spark, folder))
+
+
+def comment_length_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    _start(spark)
+    return analytics.comment_length_stats(_all_comments(spark, folder))
+
+
+def approx_comment_length_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    _start(spark)
+    return analytics.approx_comment_length_quantiles(_all_comments(spark, folder))
+
+
+def approx_distinct_links_job(spark: SparkSession, folder: str) -> DataFrame:
+    _start(spark)
+    return analytics.approx_distinct_links(harvest.post_links(_pages(spark, folder), _communities(spark, folder)))
+
+
+def approx_vocabulary_size_job(spark: SparkSession, folder: str) -> DataFrame:
+    _start(spark)
+    return analytics.approx_vocabulary_size(_tree_posts(spark, folder))
+
+
+def approx_keyword_heavy_hitters_job(spark: SparkSession, folder: str) -> DataFrame:
+    _start(spark)
+    docs = kw.by_post(_tree_posts(spark, folder))
+    ranked = yake.yake_keywords(text_ops.sentence_tokens(docs, POST_KEY), POST_KEY, _stop(spark))
+    return analytics.keyword_heavy_hitters(ranked)
+
+
+def report_with_keywords_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reported post with its keyword string and the positive lexicon words in it."""
+    _start(spark)
+    report = _backfill(spark, folder)
+    posts = _unified(spark, folder).join(report.select(*POST_KEY), POST_KEY, "left_semi")
+    extracted = kw.keyword_extraction(posts, _stop(spark))
+    terms = positive_terms(extracted, POST_KEY, "keywords_string", _lemmas(spark, folder), _lexicon(spark, folder))
+    return report.join(extracted.select(*POST_KEY, "keywords_string"), POST_KEY, "left").join(
+        terms, POST_KEY, "left").select(
+        *POST_KEY, "result_score_double", "keywords_string",
+        F.coalesce("positive_terms", F.array().cast("array<string>")).alias("positive_terms"))
+
+
+def community_top_keywords_job(spark: SparkSession, folder: str) -> DataFrame:
+    _start(spark)
+    return analytics.community_top_keywords(kw.keyword_extraction(_unified(spark, folder), _stop(spark)))
+
+
+def keyword_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
+    _start(spark)
+    return analytics.keyword_pairs(_tree_keywords(spark, folder))
+
+
+def sentiment_by_community_day_job(spark: SparkSession, folder: str) -> DataFrame:
+    _start(spark)
+    scored = kw.keyword_sentiment(_tree_keywords(spark, folder), _lemmas(spark, folder), _lexicon(spark, folder))
+    return analytics.sentiment_by_community_day(scored)
+
+
+def community_activity_job(spark: SparkSession, folder: str) -> DataFrame:
+    _start(spark)
+    listings = crawl.usable_fetches(_pages(spark, folder), "listing").select("community", "run_date")
+    tree_days = trees.parse_comment_trees(read_table(spark, folder, "comment_trees")).select("community", "run_date")
+    return analytics.community_activity(_communities(spark, folder), listings.unionByName(tree_days),
+                                        _unified(spark, folder))
+
+
+def quarantine_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    _start(spark)
+    tree_rejects = trees.quarantined_lines(read_table(spark, folder, "comment_trees"))
+    return analytics.quarantine_summary(tree_rejects, analytics.page_rejects(_pages(spark, folder)))

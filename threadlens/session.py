@@ -77,3 +77,12 @@ def tune(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
+
+
+def list_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a glob on any Hadoop-compatible file system, sorted."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(path) or []
+    return sorted(str(s.getPath().toString()) for s in found)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ def write_partitioned(df: DataFrame, path: str, dates: list[dt.date] | None = No
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     out = df if dates is None else df.where(F.col("run_date").isin(dates))
     out.write.mode("overwrite").partitionBy("run_date").format(fmt).save(path)
-    return spark.read.format(fmt).load(path)
+    return spark.read.schema(df.schema).format(fmt).load(path)
 
 
 def write_dated_csv(table: DataFrame, root: str, name_format: str, columns: list[str],
@@ -55,13 +56,24 @@ def write_dated_csv(table: DataFrame, root: str, name_format: str, columns: list
     """Write one CSV folder per run date, ``root/<name_format with {stamp}>``, from a stored
     table partitioned by run_date. A rerun of a date replaces only that date's folder."""
     opts = dict(CSV_OPTIONS if options is None else options)
-    written = []
-    for day in dates if dates is not None else run_dates(table):
+
+    def write(day: dt.date) -> str:
         path = os.path.join(root, name_format.format(stamp=stamp(day)))
         (table.where(F.col("run_date") == F.lit(day)).select(*columns)
          .write.mode("overwrite").options(**opts).csv(path))
-        written.append(path)
-    return written
+        return path
+
+    return per_day(write, dates if dates is not None else run_dates(table))
+
+
+def per_day(action, days: list, parallel: int = 8) -> list:
+    """Run a small per-day write for every day, several at once (each is its own Spark job
+    over one stored partition, so they only share the cluster's task slots)."""
+    days = list(days)
+    if len(days) <= 1:
+        return [action(d) for d in days]
+    with ThreadPoolExecutor(max_workers=min(parallel, len(days))) as pool:
+        return list(pool.map(action, days))
 
 
 def write_report(report: DataFrame, root: str, dates: list[dt.date] | None = None) -> DataFrame:
