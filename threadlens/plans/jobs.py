@@ -31,6 +31,7 @@ from threadlens.sources import comment_trees as trees
 from threadlens.sources import crawl
 from threadlens.sources import dictionaries as dicts
 from threadlens.sources import files
+from threadlens.streaming import jobs as streams
 
 
 def _start(spark: SparkSession) -> SparkSession:
@@ -519,3 +520,39 @@ def quarantine_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     _start(spark)
     tree_rejects = trees.quarantined_lines(read_table(spark, folder, "comment_trees"))
     return analytics.quarantine_summary(tree_rejects, analytics.page_rejects(_pages(spark, folder)))
+
+
+# Streaming -----------------------------------------------------------------------------------
+
+def _page_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.file_stream(spark, folder, streams.PAGE_SCHEMA, "crawl_pages.parquet")
+
+
+def streaming_fetch_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Crawl counts maintained from the page stream."""
+    _start(spark)
+    return streams.streaming_fetch_counts(_page_stream(spark, folder), run_folder(spark, "streaming_fetch_counts"))
+
+
+def streaming_thread_harvest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Threads table maintained from the page stream."""
+    _start(spark)
+    return streams.streaming_thread_harvest(_page_stream(spark, folder), _communities(spark, folder),
+                                            run_folder(spark, "streaming_thread_harvest"))
+
+
+def streaming_attention_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Positive report maintained from the page stream."""
+    _start(spark)
+    lemma_lines, lexicon_lines = _dicts(spark, folder)
+    return streams.streaming_attention_report(_page_stream(spark, folder), _communities(spark, folder),
+                                              lemma_lines, lexicon_lines, _stop(spark),
+                                              run_folder(spark, "streaming_attention_report"))
+
+
+def streaming_tree_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Comment-file posts maintained from a stream of lines."""
+    _start(spark)
+    lines = streams.file_stream(spark, folder, streams.LINE_SCHEMA, "comment_trees.parquet")
+    posts, _quarantine = streams.streaming_tree_ingest(lines, run_folder(spark, "streaming_tree_ingest"))
+    return posts
