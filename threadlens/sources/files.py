@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.scalar import STAMP_FORMAT, stamp_to_date
 
-CSV_OPTIONS = {
+# Options for staging and report CSVs. Quotes are doubled inside quoted fields and edge
+# spaces are kept. NULL is written as \N and '' as "", so the two stay distinct; the one
+# text that cannot round-trip is the two characters \N themselves, which read back as NULL.
+CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -24,8 +27,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "\\N",
-    "emptyValue": '""',
 }
+CSV_OPTIONS = {**CSV_READ_OPTIONS, "emptyValue": '""'}
 
 
 def stamp(day: dt.date) -> str:
@@ -95,7 +98,7 @@ def read_dated_reports(spark: SparkSession, results_root: str,
     """
     glob = "*_results_forum" if run_date is None else f"{stamp(run_date)}_results_forum"
     df = (
-        spark.read.options(**CSV_OPTIONS)
+        spark.read.options(**CSV_READ_OPTIONS)
         .schema("link string, result_score_double double")
         .csv(os.path.join(results_root, glob))
     )
@@ -120,7 +123,7 @@ def read_post_csv(spark: SparkSession, root: str, legacy: bool = False) -> DataF
     """
     reader = spark.read.option("header", "true")
     if not legacy:
-        reader = reader.options(**CSV_OPTIONS)
+        reader = reader.options(**CSV_READ_OPTIONS)
     df = reader.schema("link string, text string").csv(os.path.join(root, "*_forum_to_process.csv"))
     day = stamp_to_date(F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]*)_forum_to_process\.csv/", 1))
     return df.withColumn("run_date", day).select("run_date", "link", "text")
