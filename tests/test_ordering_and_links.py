@@ -59,3 +59,15 @@ def test_daily_post_links(spark):
         ("A", 2, "https://forum.example/r/A/comments/3/?sort=top"),
         ("B", 0, "https://forum.example/r/A/comments/1/?sort=top"),
     ]
+
+
+def test_connected_components_and_groups(spark):
+    from threadlens.plans.analytics import crosspost_community_groups
+
+    d = dt.date(2024, 4, 22)
+    cross = spark.createDataFrame(
+        [(d, "l1", ["A", "B"]), (d, "l2", ["B", "C", "X"]), (d, "l3", ["D", "X"]), (d, "l4", ["E", "F"])],
+        "run_date date, link string, communities array<string>")
+    listed = spark.createDataFrame([(i, c) for i, c in enumerate("ABCDEG")], "seed_pos long, community string")
+    got = {r.community: (r.group_root, r.group_size) for r in crosspost_community_groups(cross, listed).collect()}
+    assert got == {"A": ("A", 3), "B": ("A", 3), "C": ("A", 3), "D": ("D", 1), "E": ("E", 1), "G": ("G", 1)}

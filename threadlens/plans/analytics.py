@@ -72,13 +72,19 @@ def crosspost_links(posts: DataFrame) -> DataFrame:
 
 
 def crosspost_community_groups(crossposts: DataFrame, communities: DataFrame) -> DataFrame:
-    """Connected groups of communities that share post links; each listed community gets its
-    group's smallest name and size. Edges join each community of a cross-post to the smallest
-    one of that cross-post, which connects the same groups as every pair would."""
-    edges = crossposts.select(F.get("communities", 0).alias("src"), F.explode("communities").alias("dst")).where(
-        "src <> dst").distinct()
-    nodes = communities.select(F.col("community").alias("node")).distinct()
-    comp = connected_components(nodes, edges)
+    """Connected groups of listed communities that share post links; each listed community
+    gets its group's smallest name and size.
+
+    Only listed communities are nodes. Within each cross-post, every listed community is
+    joined to the smallest listed one, which connects the same groups as every pair would.
+    """
+    listed = communities.select("community").distinct()
+    members = crossposts.select("run_date", "link", F.explode("communities").alias("community")).join(
+        listed, "community", "left_semi")
+    rows = members.groupBy("run_date", "link").agg(F.min("community").alias("src"),
+                                                   F.collect_set("community").alias("members"))
+    edges = rows.select("src", F.explode("members").alias("dst")).where("src <> dst").distinct()
+    comp = connected_components(listed.select(F.col("community").alias("node")), edges)
     sizes = comp.groupBy("root").agg(F.count(F.lit(1)).alias("group_size"))
     return comp.join(sizes, "root").select(
         F.col("node").alias("community"), F.col("root").alias("group_root"), F.col("group_size").cast("long"))
