@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.scalar import sorted_link
 from threadlens.operators.ordering import index_within_groups
+from threadlens.session import checked_broadcast
 
 BASE_URL = "https://forum.example"
 DAY_COMMUNITY = ["run_date", "community"]
@@ -24,8 +25,11 @@ def resolve(href, base: str = BASE_URL):
 
 
 def restrict_to_seeds(rows: DataFrame, communities: DataFrame) -> DataFrame:
-    """Keep rows whose community is listed (exact, case-sensitive)."""
-    return rows.join(communities.select("community").distinct(), "community", "left_semi")
+    """Keep rows whose community is listed (exact, case-sensitive).
+
+    The crawl list is broadcast after a row-count check, so rows are never shuffled by
+    community (a busy community would otherwise land in one task)."""
+    return rows.join(checked_broadcast(communities.select("community").distinct()), "community", "left_semi")
 
 
 def raw_links(listing_links: DataFrame, base: str = BASE_URL) -> DataFrame:

@@ -34,16 +34,32 @@ def with_row_index(df: DataFrame, order: list[str], out: str = "row_id",
     )
 
 
-def index_within_groups(df: DataFrame, group: list[str], order: list[str], out: str = "pos") -> DataFrame:
+def index_within_groups(df: DataFrame, group: list[str], order: list[str], out: str = "pos",
+                        buckets: int | None = None) -> DataFrame:
     """Add ``out``: the dense 0-based rank of each row within its group, in ``order``.
 
-    Safe for a group holding a large share of all rows: the group is spread over several
-    ranges instead of being sorted by one task. The per-group start table is joined back,
-    and adaptive execution broadcasts it when it is small.
+    Safe for a group holding a large share of all rows: rows are range-partitioned on
+    (group, order), so a hot group spreads over several ranges. A small table with one row
+    per (range, group) gives each piece its offset within the group, and is joined back on
+    (range, group), which splits a hot group as evenly as the ranges do. Group columns must
+    not be NULL.
     """
-    indexed = with_row_index(df, [*group, *order], "_g")
-    starts = indexed.groupBy(*group).agg(F.min("_g").alias("_start"))
-    return indexed.join(starts, group).withColumn(out, (F.col("_g") - F.col("_start")).cast("int")).drop("_g", "_start")
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = [*group, *order]
+    ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_in_part", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
+    pieces = tagged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"), F.min("_in_part").alias("_first"))
+    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    # Hash the small side on every join key, so the join never falls back to the group alone.
+    pieces = pieces.repartition(n, "_pid", *group)
+    return (
+        tagged.join(pieces, ["_pid", *group])
+        .withColumn(out, (F.col("_before") + F.col("_in_part") - F.col("_first")).cast("int"))
+        .drop("_pid", "_in_part", "_first", "_before")
+    )
 
 
 def zip_join(left: DataFrame, right: DataFrame, left_order: list[str], right_order: list[str],

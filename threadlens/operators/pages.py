@@ -92,12 +92,15 @@ def comment_paragraphs(fetches: DataFrame, container_class: str = "thread",
     ``container_class`` whose class holds ``block_class``. A block's paragraph is its first
     ``<p>`` outside nested ``<div>`` elements; a ``<p>`` ends at the next tag that opens or
     closes a p or div. Output: fetch key, page_id, ``block_no``, ``has_para``, ``cut_off``
-    (no p/div tag after the paragraph start: the page ends inside it) and ``text``.
+    (no p/div tag after the paragraph start: the page ends inside it) and ``text``. Every
+    fetch also has a row with ``is_block`` false (block 0), so no fetch is lost.
     """
     html = without_non_text(F.col("html"))
     body = from_element(html, "div", "class", container_class)
+    # The outer explode keeps one row (idx NULL) for a fetch with no container, so that every
+    # fetch reaches the per-block step below; it shows there as block 0 with no comment.
     pieces = fetches.select(*FETCH_KEY, "page_id",
-                            F.posexplode(F.regexp_extract_all(body, F.lit(PIECE), 0)).alias("idx", "piece"))
+                            F.posexplode_outer(F.regexp_extract_all(body, F.lit(PIECE), 0)).alias("idx", "piece"))
     piece = F.col("piece")
     tag = _tag_name(piece)
     closing = piece.rlike(r"^<\s*/")
@@ -133,20 +136,23 @@ def comment_paragraphs(fetches: DataFrame, container_class: str = "thread",
         F.col("p_cum") - F.col("p_cum_at_open") == 1)
     step5 = step4.withColumn("first_para", first_para)
     step6 = step5.withColumn("after_para", F.last(F.when(F.col("is_pdiv"), F.col("first_para")), ignorenulls=True).over(upto))
-    blocks = step6.where(
-        F.col("in_block") & ~F.col("closed") & (F.col("block_open") | (depth >= 2))
+    marker = F.col("idx").isNull() | (F.col("idx") == 0)
+    blocks = step6.withColumn("block_no", F.coalesce("block_no", F.lit(0))).where(
+        marker | (F.col("in_block") & ~F.col("closed") & (F.col("block_open") | (depth >= 2)))
     )
     content = ~F.col("is_pdiv") & F.coalesce(F.col("after_para"), F.lit(False))
     raw = F.array_join(F.transform(
         F.array_sort(F.collect_list(F.when(content, F.struct("idx", "text_value")))),
         lambda x: x["text_value"]), "")
     per_block = blocks.groupBy(*FETCH_KEY, "page_id", "block_no").agg(
+        F.max((F.col("block_open") & F.col("in_block")).cast("int")).alias("is_block"),
         F.max(F.col("first_para").cast("int")).alias("has_para"),
         F.max((F.col("first_para") & (F.col("idx") == F.col("last_pdiv"))).cast("int")).alias("cut_off"),
         raw.alias("raw"),
     )
     return per_block.select(
         *FETCH_KEY, "page_id", "block_no",
+        (F.coalesce(F.col("is_block"), F.lit(0)) == 1).alias("is_block"),
         (F.col("has_para") == 1).alias("has_para"),
         (F.col("cut_off") == 1).alias("cut_off"),
         trim_space(decode_entities(F.col("raw"))).alias("text"),
@@ -157,23 +163,32 @@ def leading_comments(paragraphs: DataFrame, max_comments: int | None = 8) -> Dat
     """Comments read in order up to the first block with no paragraph, empty text or a cut-off
     paragraph; at most ``max_comments`` (None for no cap). Output: fetch key, page_id, ``pos``
     (0-based) and ``text``."""
+    kept = _mark_leading(paragraphs, max_comments).where("_keep")
+    return kept.select(*FETCH_KEY, "page_id", F.col("pos").cast("int").alias("pos"), "text")
+
+
+def _mark_leading(paragraphs: DataFrame, max_comments: int | None) -> DataFrame:
     ok = F.col("has_para") & ~F.col("cut_off") & (F.col("text") != "")
     order = Window.partitionBy(*FETCH_KEY).orderBy("block_no")
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = paragraphs.withColumn("_bad", F.sum((~ok).cast("int")).over(upto)).withColumn(
-        "pos", F.row_number().over(order) - 1)
-    kept = ranked.where(F.col("_bad") == 0)
+    marked = (
+        paragraphs.withColumn("_bad", F.sum((F.col("is_block") & ~ok).cast("int")).over(upto))
+        .withColumn("pos", F.sum(F.col("is_block").cast("int")).over(upto) - 1)
+    )
+    keep = F.col("is_block") & (F.col("_bad") == 0)
     if max_comments is not None:
-        kept = kept.where(F.col("pos") < max_comments)
-    return kept.select(*FETCH_KEY, "page_id", F.col("pos").cast("int").alias("pos"), "text")
+        keep = keep & (F.col("pos") < max_comments)
+    return marked.withColumn("_keep", keep)
 
 
 def thread_comments(fetches: DataFrame, max_comments: int | None = 8) -> DataFrame:
-    """One row per thread fetch with ``comments``: the first paragraph of each top-level
-    comment, in order, stopping at the first missing one; [] when there are none."""
-    rows = leading_comments(comment_paragraphs(fetches), max_comments)
-    lists = rows.groupBy(*FETCH_KEY).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("pos", "text"))), lambda x: x["text"]).alias("comments"))
-    keep = [c for c in fetches.columns if c != "html"]
-    return fetches.select(*keep).join(lists, FETCH_KEY, "left").withColumn(
-        "comments", F.coalesce(F.col("comments"), F.array().cast("array<string>")))
+    """One row per thread fetch: fetch key, page_id and ``comments``, the first paragraph of
+    each top-level comment in order, stopping at the first missing one; [] when there are none.
+
+    The markup is read once: every fetch keeps a marker row through the per-block step, so
+    the lists are gathered without joining back to the fetches.
+    """
+    marked = _mark_leading(comment_paragraphs(fetches), max_comments)
+    kept = F.when(F.col("_keep"), F.struct("pos", "text"))
+    return marked.groupBy(*FETCH_KEY, "page_id").agg(
+        F.transform(F.array_sort(F.collect_list(kept)), lambda x: x["text"]).alias("comments"))
