@@ -9,7 +9,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens import POST_KEY
 from threadlens.operators.ordering import with_row_index
 from threadlens.plans import harvest
 from threadlens.plans.keywords import keyword_extraction, keyword_sentiment
@@ -136,5 +135,3 @@ def legacy_staged_report(comment_lines: DataFrame, lemma_lines: DataFrame, lexic
     paired = links.join(scores, "row_id")
     return positive_only(paired).select("run_date", "link", "result_score_double")
 
-
-__all__ = ["DEFAULT_RUN_DATE", "POST_KEY", "backfill_reports", "daily_run", "legacy_staged_report", "page_report"]

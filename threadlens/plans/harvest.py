@@ -176,26 +176,30 @@ def read_link_matrix(spark: SparkSession, root: str, keep_padding: bool = False)
     """Read the wide link-matrix files back as long rows: run_date (from the file stamp),
     community (the unnamed first column), link_pos (the column name) and link.
 
-    Each file has its own width, so files are read one by one (one per day) and unioned.
-    Empty cells are dropped unless ``keep_padding``, which keeps them as NULL links.
+    All files are read in one CSV scan with every column as a string. Their widths differ, so
+    the scan uses as many columns as the widest header; each file's own width comes from its
+    header line (the only line starting with a comma). Empty cells are dropped unless
+    ``keep_padding``, which keeps a file's padding cells, up to its width, as NULL links.
     """
     from threadlens.functions.scalar import stamp_to_date
 
-    parts = []
-    for path in list_paths(spark, os.path.join(root, "*_forum_links.csv")):
-        df = spark.read.options(header="true", multiLine="true", escape='"').csv(path)
-        values = [c for c in df.columns if c.isdigit()]
-        day = stamp_to_date(F.lit(path.rstrip("/").split("/")[-1]))
-        if not values:
-            continue
-        long = df.unpivot(["_c0"], values, "link_pos", "link")
-        parts.append(long.select(day.alias("run_date"), F.col("_c0").alias("community"),
-                                 F.col("link_pos").cast("int").alias("link_pos"), "link"))
-    if not parts:
+    pattern = os.path.join(root, "*_forum_links.csv")
+    if not list_paths(spark, pattern):
         return spark.createDataFrame([], "run_date date, community string, link_pos int, link string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    if not keep_padding:
-        out = out.where(F.col("link").isNotNull() & (F.col("link") != ""))
-    return out
+    file_day = stamp_to_date(F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]*)_forum_links\.csv/", 1))
+    headers = spark.read.text(pattern).where(F.col("value").startswith(",")).select(
+        file_day.alias("run_date"),
+        F.size(F.filter(F.split(F.col("value"), ","), lambda c: c.rlike(r"^[0-9]+$"))).alias("width"))
+    widest = headers.agg(F.max("width")).first()[0] or 0
+    if widest == 0:
+        return spark.createDataFrame([], "run_date date, community string, link_pos int, link string")
+    schema = "community string, " + ", ".join(f"c{i} string" for i in range(widest))
+    wide = spark.read.options(header="true", multiLine="true", escape='"', enforceSchema="true").schema(schema).csv(pattern)
+    wide = wide.withColumn("run_date", file_day)
+    cells = F.array(*[F.struct(F.lit(i).alias("link_pos"), F.col(f"c{i}").alias("link")) for i in range(widest)])
+    long = wide.select("run_date", "community", F.explode(cells).alias("cell")).select(
+        "run_date", "community", "cell.link_pos", "cell.link")
+    if keep_padding:
+        long = long.join(F.broadcast(headers), "run_date").where(F.col("link_pos") < F.col("width")).drop("width")
+        return long.withColumn("link", F.nullif(F.col("link"), F.lit("")))
+    return long.where(F.col("link").isNotNull() & (F.col("link") != ""))

@@ -15,7 +15,7 @@ from threadlens import POST_KEY
 from threadlens.plans import harvest
 from threadlens.plans.daily import page_report
 from threadlens.plans.report import REPORT_COLUMNS
-from threadlens.sources.comment_trees import TREE_SCHEMA, parse_comment_trees, validate_comment_lines
+from threadlens.sources.comment_trees import parse_comment_trees, validate_comment_lines
 from threadlens.streaming.incremental import DateRebuilder, distinct_ids, run_to_end
 
 PAGE_SCHEMA = ("page_id long, run_date date, fetched_at timestamp, community string, kind string, "
@@ -118,6 +118,3 @@ class _TreeIngest(DateRebuilder):
             return spark.createDataFrame([], "source_file string, line_no long, run_date date, reason string")
         return spark.read.parquet(self.quarantine_root).drop("batch_id").dropDuplicates(["line_no"])
 
-
-__all__ = ["LINE_SCHEMA", "PAGE_SCHEMA", "TREE_SCHEMA", "file_stream", "streaming_attention_report",
-           "streaming_fetch_counts", "streaming_thread_harvest", "streaming_tree_ingest"]
