@@ -43,3 +43,8 @@ def score_to_double(scores: Column) -> Column:
 def sentiment_label(score: Column) -> Column:
     """'positive' for a score of zero or more, 'negative' below zero."""
     return F.when(score >= 0, F.lit("positive")).when(score < 0, F.lit("negative"))
+
+
+def unique_keywords(keywords: Column) -> Column:
+    """Keywords with repeats removed, first occurrences kept in order."""
+    return F.array_distinct(keywords)

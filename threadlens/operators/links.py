@@ -90,3 +90,13 @@ def collect_links(post_links: DataFrame) -> DataFrame:
     lists = post_links.groupBy(*DAY_COMMUNITY).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("link_pos", "link"))), lambda x: x["link"]).alias("links"))
     return lists.withColumn("n_links", F.size("links").cast("int"))
+
+
+def drop_null_links(links: DataFrame) -> DataFrame:
+    """Remove the padding cells of a link matrix (NULL or empty links)."""
+    return links.where(F.col("link").isNotNull() & (F.col("link") != ""))
+
+
+def exclude_links(links: DataFrame, needle: str = "/user/") -> DataFrame:
+    """Drop links containing ``needle`` anywhere (case-sensitive)."""
+    return links.where(~F.col("link").contains(needle))

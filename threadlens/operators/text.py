@@ -62,3 +62,8 @@ def tokenize_text(docs: DataFrame, key: list[str], text: str = "text",
 def sentence_tokens(posts: DataFrame, key: list[str], text: str = "text") -> DataFrame:
     """Sentences and their tokens in one step: key, ``sent_id``, ``pos`` and ``token``."""
     return tokenize_sentences(split_sentences(posts, key, text), key)
+
+
+def assemble_documents(df: DataFrame, key: list[str], text: str = "text") -> DataFrame:
+    """One document per row: key columns and ``document`` (NULL text becomes '')."""
+    return df.select(*key, F.coalesce(F.col(text), F.lit("")).alias("document"))

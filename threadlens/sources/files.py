@@ -132,3 +132,32 @@ def read_post_csv(spark: SparkSession, root: str, legacy: bool = False) -> DataF
 def date_range(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files as (source_file, line_no, line), line_no 1-based within each file.
+
+    Used to load a lemma dictionary, a lexicon or comment-tree files from text. Each file is
+    read whole by one task so that line order is kept.
+    """
+    from threadlens.operators.ordering import with_row_index
+
+    raw = spark.read.option("wholetext", "false").text(path).select(
+        F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("_seq"))
+    ranked = with_row_index(raw, ["source_file", "_seq"], "_g")
+    starts = ranked.groupBy("source_file").agg(F.min("_g").alias("_s"))
+    return ranked.join(starts, "source_file").select(
+        "source_file", (F.col("_g") - F.col("_s") + 1).alias("line_no"), "line")
+
+
+def read_comment_tree_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read comment-tree files (one JSON line per community) as comment_trees rows:
+    source_file, line_no (0-based, file order) and body."""
+    lines = read_text_lines(spark, path)
+    return lines.select("source_file", (F.col("line_no") - 1).alias("line_no"), F.col("line").alias("body"))
+
+
+def read_dictionary_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read a dictionary text file (lemmas or lexicon) as (line_no, line)."""
+    return read_text_lines(spark, path).select("line_no", "line")
