@@ -83,3 +83,73 @@ def thread_comments(html, limit=8):
             break
         out.append(text)
     return out if limit is None else out[:limit]
+
+
+class _AnchorReader(HTMLParser):
+    def __init__(self, css_class):
+        super().__init__(convert_charrefs=True)
+        self.css_class = css_class
+        self.links = []
+        self.current = None
+        self.in_script = False
+
+    def handle_starttag(self, tag, attrs):
+        if tag == "a":
+            if self.current is not None:
+                self.links.append(self.current)
+                self.current = None
+            if self.css_class in _classes(attrs):
+                self.current = {"href": dict(attrs).get("href"), "text": []}
+
+    def handle_endtag(self, tag):
+        if tag == "a" and self.current is not None:
+            self.links.append(self.current)
+            self.current = None
+
+    def handle_data(self, data):
+        if self.current is not None and self.lasttag not in ("script", "style"):
+            self.current["text"].append(data)
+
+    def close(self):
+        super().close()
+        if self.current is not None:
+            self.links.append(self.current)
+
+
+def listing_links(html, css_class="bylink"):
+    reader = _AnchorReader(css_class)
+    reader.feed(html)
+    reader.close()
+    return [(a["href"], "".join(a["text"]).strip(" \t\n\r\f\v")) for a in reader.links]
+
+
+class _MenuReader(HTMLParser):
+    def __init__(self, container_id):
+        super().__init__(convert_charrefs=True)
+        self.container_id = container_id
+        self.inside = False
+        self.done = False
+        self.items = []
+
+    def handle_starttag(self, tag, attrs):
+        if self.done:
+            return
+        if not self.inside:
+            if dict(attrs).get("id") == self.container_id:
+                self.inside = True
+            return
+        if tag == "li":
+            self.items.append(None)
+        elif tag == "a" and self.items and self.items[-1] is None:
+            self.items[-1] = dict(attrs).get("href")
+
+    def handle_endtag(self, tag):
+        if self.inside and tag == "div":
+            self.inside, self.done = False, True
+
+
+def nth_menu_href(html, container_id="header-bottom-left", n=5):
+    reader = _MenuReader(container_id)
+    reader.feed(html)
+    reader.close()
+    return reader.items[n - 1] if len(reader.items) >= n else None

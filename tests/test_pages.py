@@ -56,7 +56,7 @@ def test_thread_rules(spark):
         assert got[i] == reference_comments(html), i
 
 
-@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_thread_comments_match_reference_on_stored_pages(spark, data_dir, scale):
     pages = spark.read.parquet(os.path.join(data_dir, scale, "crawl_pages.parquet"))
     threads = usable_fetches(pages, "thread")
@@ -74,3 +74,24 @@ def test_listing_links_on_stored_pages(spark, data_dir):
     n = extract_links(listings).count()
     assert n > 0
     assert extract_links(listings).where(F.col("href").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_listing_operators_match_reference_on_stored_pages(spark, data_dir, scale):
+    import html as html_lib
+
+    from htmlref import listing_links as reference_links
+    from htmlref import nth_menu_href
+
+    pages = spark.read.parquet(os.path.join(data_dir, scale, "crawl_pages.parquet"))
+    listings = usable_fetches(pages, "listing")
+    got = {}
+    for r in extract_links(listings).collect():
+        got.setdefault(r.page_id, []).append((r.link_pos, html_lib.unescape(r.href), r.anchor_text))
+    tops = {r.page_id: r.top_href for r in nth_menu_link(listings).collect()}
+    for r in listings.select("page_id", "html").collect():
+        want = reference_links(r.html)
+        mine = [(h, t) for _, h, t in sorted(got.get(r.page_id, []))]
+        assert mine == want, r.page_id
+        want_top = nth_menu_href(r.html)
+        assert (html_lib.unescape(tops[r.page_id]) if tops[r.page_id] else None) == want_top, r.page_id

@@ -26,7 +26,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         updated = labels.join(offers, "node", "left").select(
             "node", F.least("root", F.coalesce("offer", "root")).alias("root"), F.col("root").alias("_old"))
         updated = stable(updated)
-        if updated.where(F.col("root") != F.col("_old")).limit(1).count() == 0:
+        if updated.where(F.col("root") != F.col("_old")).isEmpty():
             return updated.drop("_old").join(nodes.select("node"), "node", "left_semi")
         labels = updated.drop("_old")
     raise RuntimeError("connected components did not converge")

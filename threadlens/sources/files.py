@@ -137,15 +137,16 @@ def date_range(first: dt.date, last: dt.date) -> list[dt.date]:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as (source_file, line_no, line), line_no 1-based within each file.
 
-    Used to load a lemma dictionary, a lexicon or comment-tree files from text. Each file is
-    read whole by one task so that line order is kept.
+    Used to load a lemma dictionary, a lexicon or comment-tree files from text. A large file
+    may be split over several tasks in any order, so lines are ordered by the byte offset of
+    their split, then by their position within it.
     """
     from threadlens.operators.ordering import with_row_index
 
-    raw = spark.read.option("wholetext", "false").text(path).select(
+    raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line"),
-        F.monotonically_increasing_id().alias("_seq"))
-    ranked = with_row_index(raw, ["source_file", "_seq"], "_g")
+        F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_seq"))
+    ranked = with_row_index(raw, ["source_file", "_block", "_seq"], "_g")
     starts = ranked.groupBy("source_file").agg(F.min("_g").alias("_s"))
     return ranked.join(starts, "source_file").select(
         "source_file", (F.col("_g") - F.col("_s") + 1).alias("line_no"), "line")
