@@ -41,15 +41,20 @@ def tokens_of(text: Column, pattern: str = SENTENCE_TOKEN) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
 
 
-def split_sentences(posts: DataFrame, key: list[str], text: str = "text") -> DataFrame:
-    """One row per sentence: key columns, ``sent_id`` (0-based) and ``sentence``."""
-    return posts.select(*key, F.posexplode(sentences_of(F.col(text))).alias("sent_id", "sentence"))
+def split_sentences(posts: DataFrame, key: list[str], text: str = "text", with_count: bool = False) -> DataFrame:
+    """One row per sentence: key columns, ``sent_id`` (0-based) and ``sentence``; with
+    ``with_count`` also ``n_sent``, the number of sentences of the document."""
+    sentences = posts.select(*key, sentences_of(F.col(text)).alias("_s"))
+    extra = [F.size("_s").alias("n_sent")] if with_count else []
+    return sentences.select(*key, *extra, F.posexplode("_s").alias("sent_id", "sentence"))
 
 
 def tokenize_sentences(sentences: DataFrame, key: list[str]) -> DataFrame:
-    """One row per token of each sentence: key, ``sent_id``, ``pos`` (0-based) and ``token``."""
+    """One row per token of each sentence: key, ``sent_id``, ``pos`` (0-based) and ``token``
+    (and ``n_sent`` when the sentences carry it)."""
+    extra = ["n_sent"] if "n_sent" in sentences.columns else []
     return sentences.select(
-        *key, "sent_id", F.posexplode(tokens_of(F.col("sentence"))).alias("pos", "token")
+        *key, *extra, "sent_id", F.posexplode(tokens_of(F.col("sentence"))).alias("pos", "token")
     )
 
 
@@ -60,8 +65,8 @@ def tokenize_text(docs: DataFrame, key: list[str], text: str = "text",
 
 
 def sentence_tokens(posts: DataFrame, key: list[str], text: str = "text") -> DataFrame:
-    """Sentences and their tokens in one step: key, ``sent_id``, ``pos`` and ``token``."""
-    return tokenize_sentences(split_sentences(posts, key, text), key)
+    """Sentences and their tokens in one step: key, ``n_sent``, ``sent_id``, ``pos`` and ``token``."""
+    return tokenize_sentences(split_sentences(posts, key, text, with_count=True), key)
 
 
 def assemble_documents(df: DataFrame, key: list[str], text: str = "text") -> DataFrame:

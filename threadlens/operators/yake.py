@@ -52,6 +52,7 @@ def annotate_words(tokens: DataFrame, key: list[str], stop: list[str]) -> DataFr
 
 
 def _sentence_counts(tokens: DataFrame, key: list[str]) -> DataFrame:
+    """Sentences per document, for tokens that do not carry ``n_sent`` already."""
     return tokens.groupBy(*key).agg((F.max("sent_id") + 1).alias("n_sent"))
 
 
@@ -60,6 +61,7 @@ def _term_stats(words: DataFrame, key: list[str]) -> DataFrame:
     return words.groupBy(*key, "term").agg(
         F.count(F.lit(1)).alias("tf"),
         F.first("is_stop").alias("is_stop"),
+        *([F.first("n_sent").alias("n_sent")] if "n_sent" in words.columns else []),
         F.sum(F.col("is_acronym").cast("long")).alias("tf_acronym"),
         F.sum(F.col("is_capitalised").cast("long")).alias("tf_capitalised"),
         F.count("prev_term").alias("left_all"),
@@ -89,8 +91,10 @@ def _term_scores(words: DataFrame, tokens: DataFrame, key: list[str]) -> DataFra
     tf = F.col("tf")
     dl = F.when(F.col("left_all") > 0, F.col("left_distinct") / F.col("left_all")).otherwise(F.lit(0.0))
     dr = F.when(F.col("right_all") > 0, F.col("right_distinct") / F.col("right_all")).otherwise(F.lit(0.0))
+    if "n_sent" not in stats.columns:
+        stats = stats.join(_sentence_counts(tokens, key), key)
     scored = (
-        stats.join(doc, key).join(_sentence_counts(tokens, key), key)
+        stats.join(doc, key)
         .withColumn("case", F.greatest("tf_acronym", "tf_capitalised") / (1 + F.log(tf)))
         .withColumn("position", F.log(F.log(3 + median)))
         .withColumn("freq", tf / (F.col("mean_tf") + F.col("sd_tf")))

@@ -110,7 +110,7 @@ def split_sentences_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenize_sentences_job(spark: SparkSession, folder: str) -> DataFrame:
     _start(spark)
-    return text_ops.sentence_tokens(_tree_posts(spark, folder), POST_KEY)
+    return text_ops.sentence_tokens(_tree_posts(spark, folder), POST_KEY).select(*POST_KEY, "sent_id", "pos", "token")
 
 
 def tokenize_text_job(spark: SparkSession, folder: str) -> DataFrame:
