@@ -70,12 +70,16 @@ def tune(spark: SparkSession) -> SparkSession:
     - Joins keyed by (document, term) reuse a partitioning by document alone, so the many
       per-document joins of keyword extraction add no shuffles.
     - Repeated JSON keys keep the last value, as JSON parsers commonly do.
+    - Coalesced shuffle partitions may be as small as 16 KB: text stages turn each shuffled
+      post into about a hundred token rows and several sorts, so even a small shuffle should
+      stay spread over all cores.
     """
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
     spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
     return spark
 
 
