@@ -87,3 +87,28 @@ def test_tree_ingest_later_line_wins_in_any_order(spark, sf001):
     want = parse_comment_trees(lines).select("run_date", "community", "link", "comments", "line_no")
     assert sorted(posts.collect()) == sorted(want.collect())
     assert quarantine.count() >= 0
+
+
+def test_page_streams_equal_batch_jobs(spark, data_dir, stop):
+    from threadlens.plans.daily import page_report
+    from threadlens.plans.harvest import harvest_threads
+    from threadlens.sources.dictionaries import stop_words
+    from threadlens.streaming.jobs import streaming_attention_report, streaming_thread_harvest
+
+    folder = os.path.join(data_dir, "sf0.001")
+    pages = spark.read.parquet(os.path.join(folder, "crawl_pages.parquet"))
+    communities = spark.read.parquet(os.path.join(folder, "communities.parquet"))
+    lemma_lines = spark.read.parquet(os.path.join(folder, "lemma_lines.parquet"))
+    lexicon_lines = spark.read.parquet(os.path.join(folder, "lexicon_lines.parquet"))
+    src = fresh()
+    ordered = pages.withColumn("_b", (F.col("page_id") / 25).cast("long"))
+    for b in sorted(r._b for r in ordered.select("_b").distinct().collect()):
+        ordered.where(F.col("_b") == b).drop("_b").coalesce(1).write.parquet(os.path.join(src, f"b{b:04d}"))
+    threads = streaming_thread_harvest(file_stream(spark, os.path.join(src, "*"), PAGE_SCHEMA, files_per_batch=2),
+                                       communities, fresh())
+    assert sorted(threads.collect()) == sorted(harvest_threads(pages, communities).collect())
+    stop = stop_words(spark)
+    report = streaming_attention_report(file_stream(spark, os.path.join(src, "*"), PAGE_SCHEMA, files_per_batch=3),
+                                        communities, lemma_lines, lexicon_lines, stop, fresh())
+    want = page_report(pages, communities, lemma_lines, lexicon_lines, stop)
+    assert sorted(report.collect()) == sorted(want.collect())

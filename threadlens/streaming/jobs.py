@@ -49,9 +49,9 @@ def fetch_counts(pages: DataFrame) -> DataFrame:
 def streaming_fetch_counts(stream: DataFrame, root: str) -> DataFrame:
     """Running crawl counts per (run_date, community, kind), maintained batch by batch."""
     def prepare(batch: DataFrame) -> DataFrame:
+        # Replayed rows are copies; the per-page_id grouping of the rebuild counts them once.
         usable = (F.col("http_status") == 200) & F.col("html").isNotNull()
-        return distinct_ids(batch, "page_id").select(
-            "page_id", "run_date", "community", "kind", "fetched_at", usable.alias("usable"))
+        return batch.select("page_id", "run_date", "community", "kind", "fetched_at", usable.alias("usable"))
 
     job = DateRebuilder(root, prepare, fetch_counts)
     run_to_end(job.start(stream))
@@ -62,8 +62,9 @@ def streaming_fetch_counts(stream: DataFrame, root: str) -> DataFrame:
 def streaming_thread_harvest(stream: DataFrame, communities: DataFrame, root: str) -> DataFrame:
     """A threads table kept current from the page stream: each arriving listing (re)defines
     its day's posts, and each winning thread fetch sets their comments."""
-    job = DateRebuilder(root, lambda b: distinct_ids(b, "page_id"),
-                        lambda pages: harvest.harvest_threads(pages, communities))
+    # Replayed rows are copies; picking the winning fetch per page collapses them, so the
+    # markup is logged as it arrives and never shuffled just to drop copies.
+    job = DateRebuilder(root, lambda b: b, lambda pages: harvest.harvest_threads(pages, communities))
     run_to_end(job.start(stream))
     return job.current(stream.sparkSession, "run_date date, community string, link string, link_pos int, "
                                             "comments array<string>").select(*harvest.THREAD_COLUMNS)
@@ -72,7 +73,7 @@ def streaming_thread_harvest(stream: DataFrame, communities: DataFrame, root: st
 def streaming_attention_report(stream: DataFrame, communities: DataFrame, lemma_lines: DataFrame,
                                lexicon_lines: DataFrame, stop: list[str], root: str) -> DataFrame:
     """The positive report of the stored-page era, revised for a day whenever its pages land."""
-    job = DateRebuilder(root, lambda b: distinct_ids(b, "page_id"),
+    job = DateRebuilder(root, lambda b: b,
                         lambda pages: page_report(pages, communities, lemma_lines, lexicon_lines, stop))
     run_to_end(job.start(stream))
     return job.current(stream.sparkSession, "run_date date, community string, link string, "
