@@ -556,3 +556,13 @@ def streaming_tree_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     lines = streams.file_stream(spark, folder, streams.LINE_SCHEMA, "comment_trees.parquet")
     posts, _quarantine = streams.streaming_tree_ingest(lines, run_folder(spark, "streaming_tree_ingest"))
     return posts
+
+
+def keyword_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each post's keywords, one row per keyword in rank order, with the keyword's own lexicon
+    score, to show which keywords made a post's score."""
+    _start(spark)
+    per_keyword = _tree_keywords(spark, folder).select(
+        *POST_KEY, F.posexplode("keywords").alias("pos", "keyword"))
+    scored = text_sentiment(per_keyword, [*POST_KEY, "pos"], "keyword", _lemmas(spark, folder), _lexicon(spark, folder))
+    return scored.select(*POST_KEY, (F.col("pos") + 1).cast("int").alias("rank"), "keyword", "score")
