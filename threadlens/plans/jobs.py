@@ -563,6 +563,6 @@ def keyword_scores_job(spark: SparkSession, folder: str) -> DataFrame:
     score, to show which keywords made a post's score."""
     _start(spark)
     per_keyword = _tree_keywords(spark, folder).select(
-        *POST_KEY, F.posexplode("keywords").alias("pos", "keyword"))
-    scored = text_sentiment(per_keyword, [*POST_KEY, "pos"], "keyword", _lemmas(spark, folder), _lexicon(spark, folder))
-    return scored.select(*POST_KEY, (F.col("pos") + 1).cast("int").alias("rank"), "keyword", "score")
+        *POST_KEY, F.posexplode("keywords").alias("kpos", "keyword"))
+    scored = text_sentiment(per_keyword, [*POST_KEY, "kpos"], "keyword", _lemmas(spark, folder), _lexicon(spark, folder))
+    return scored.select(*POST_KEY, (F.col("kpos") + 1).cast("int").alias("rank"), "keyword", "score")
