@@ -67,3 +67,11 @@ def test_daily_run_rerun_touches_only_its_day(spark, tables):
     for name in ["22_04_24_forum.json", "29_04_24_forum.json"]:
         assert os.path.isdir(os.path.join(root, "comments", name))
     assert os.path.isdir(os.path.join(root, "22_04_24_forum_links.csv"))
+
+
+def test_report_rows_equal_the_stored_backfill(spark, tables):
+    stop = stop_words(spark)
+    stored = sorted(run_backfill(tables, stop, tempfile.mkdtemp()).collect())
+    lazy = daily.all_reports(tables["comment_trees"], tables["crawl_pages"], tables["communities"],
+                             tables["lemma_lines"], tables["lexicon_lines"], stop)
+    assert sorted(lazy.collect()) == stored

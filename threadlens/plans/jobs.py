@@ -26,7 +26,7 @@ from threadlens.plans import analytics, daily, harvest
 from threadlens.plans import keywords as kw
 from threadlens.plans import posts as posts_plan
 from threadlens.plans import report as report_plan
-from threadlens.session import read_table, run_folder, tune
+from threadlens.session import read_table, run_folder, stable, tune
 from threadlens.sources import comment_trees as trees
 from threadlens.sources import crawl
 from threadlens.sources import dictionaries as dicts
@@ -327,6 +327,18 @@ def _backfill(spark: SparkSession, folder: str, root: str | None = None) -> Data
                                   root or run_folder(spark, "backfill_reports"))
 
 
+def _report_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The backfill's report rows for both eras, without the dated folders. They are stored
+    once in the checkpoint folder, because the analytics read them more than once."""
+    lemma_lines, lexicon_lines = _dicts(spark, folder)
+    stop = _stop(spark)
+    trees_part = stable(report_plan.positive_attention_report(
+        read_table(spark, folder, "comment_trees"), lemma_lines, lexicon_lines, stop))
+    pages_part = stable(daily.page_report(_pages(spark, folder), _communities(spark, folder),
+                                          lemma_lines, lexicon_lines, stop))
+    return trees_part.unionByName(pages_part)
+
+
 def backfill_reports_job(spark: SparkSession, folder: str) -> DataFrame:
     """Reports of every run date of both eras in one table partitioned by run_date."""
     _start(spark)
@@ -408,7 +420,7 @@ def unified_posts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def community_daily_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     _start(spark)
-    return analytics.community_daily_summary(_threads(spark, folder), _backfill(spark, folder))
+    return analytics.community_daily_summary(_threads(spark, folder), _report_rows(spark, folder))
 
 
 def keyword_trends_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -434,12 +446,12 @@ def crosspost_community_groups_job(spark: SparkSession, folder: str) -> DataFram
 
 def report_day_over_day_job(spark: SparkSession, folder: str) -> DataFrame:
     _start(spark)
-    return analytics.report_day_over_day(_backfill(spark, folder))
+    return analytics.report_day_over_day(_report_rows(spark, folder))
 
 
 def top_communities_by_attention_job(spark: SparkSession, folder: str) -> DataFrame:
     _start(spark)
-    return analytics.top_communities_by_attention(_backfill(spark, folder))
+    return analytics.top_communities_by_attention(_report_rows(spark, folder))
 
 
 def lexicon_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -482,7 +494,7 @@ def approx_keyword_heavy_hitters_job(spark: SparkSession, folder: str) -> DataFr
 def report_with_keywords_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each reported post with its keyword string and the positive lexicon words in it."""
     _start(spark)
-    report = _backfill(spark, folder)
+    report = _report_rows(spark, folder)
     posts = _unified(spark, folder).join(report.select(*POST_KEY), POST_KEY, "left_semi")
     extracted = kw.keyword_extraction(posts, _stop(spark))
     terms = positive_terms(extracted, POST_KEY, "keywords_string", _lemmas(spark, folder), _lexicon(spark, folder))
