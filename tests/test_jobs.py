@@ -75,3 +75,14 @@ def test_report_rows_equal_the_stored_backfill(spark, tables):
     lazy = daily.all_reports(tables["comment_trees"], tables["crawl_pages"], tables["communities"],
                              tables["lemma_lines"], tables["lexicon_lines"], stop)
     assert sorted(lazy.collect()) == stored
+
+
+def test_zip_join_pairs_each_link_with_its_own_score(spark, data_dir):
+    from threadlens.plans import jobs
+
+    folder = os.path.join(data_dir, "sf0.001")
+    scored = jobs.keyword_sentiment_job(spark, folder).collect()
+    ordered = sorted(scored, key=lambda r: (r.run_date, r.link, r.community))
+    want = [(i, r.link, r.result_score_double) for i, r in enumerate(ordered)]
+    got = sorted((r.row_id, r.link, r.result_score_double) for r in jobs.zip_join_job(spark, folder).collect())
+    assert got == want

@@ -38,7 +38,7 @@ def _start(spark: SparkSession) -> SparkSession:
     return tune(spark)
 
 
-def _stop(spark: SparkSession) -> list[str]:
+def _stop_words(spark: SparkSession) -> list[str]:
     return dicts.stop_words(spark)
 
 
@@ -55,7 +55,7 @@ def _lexicon(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _tree_keywords(spark: SparkSession, folder: str) -> DataFrame:
-    return kw.keyword_extraction(_tree_posts(spark, folder), _stop(spark))
+    return kw.keyword_extraction(_tree_posts(spark, folder), _stop_words(spark))
 
 
 # Sources and dictionaries ------------------------------------------------------------------
@@ -137,27 +137,27 @@ def sentiment_score_job(spark: SparkSession, folder: str) -> DataFrame:
 def yake_term_scores_job(spark: SparkSession, folder: str) -> DataFrame:
     _start(spark)
     docs = kw.by_post(_tree_posts(spark, folder))
-    scores = yake.yake_term_scores(text_ops.sentence_tokens(docs, POST_KEY), POST_KEY, _stop(spark))
+    scores = yake.yake_term_scores(text_ops.sentence_tokens(docs, POST_KEY), POST_KEY, _stop_words(spark))
     return scores.select(*POST_KEY, "term", "tf", "is_stop", "score")
 
 
 def yake_candidates_job(spark: SparkSession, folder: str) -> DataFrame:
     _start(spark)
     docs = kw.by_post(_tree_posts(spark, folder))
-    return yake.yake_candidates(text_ops.sentence_tokens(docs, POST_KEY), POST_KEY, _stop(spark))
+    return yake.yake_candidates(text_ops.sentence_tokens(docs, POST_KEY), POST_KEY, _stop_words(spark))
 
 
 def yake_candidate_scores_job(spark: SparkSession, folder: str) -> DataFrame:
     _start(spark)
     docs = kw.by_post(_tree_posts(spark, folder))
-    scores = yake.yake_candidate_scores(text_ops.sentence_tokens(docs, POST_KEY), POST_KEY, _stop(spark))
+    scores = yake.yake_candidate_scores(text_ops.sentence_tokens(docs, POST_KEY), POST_KEY, _stop_words(spark))
     return scores.select(*POST_KEY, "keyword", "score")
 
 
 def yake_keywords_job(spark: SparkSession, folder: str) -> DataFrame:
     _start(spark)
     docs = kw.by_post(_tree_posts(spark, folder))
-    return yake.yake_keywords(text_ops.sentence_tokens(docs, POST_KEY), POST_KEY, _stop(spark))
+    return yake.yake_keywords(text_ops.sentence_tokens(docs, POST_KEY), POST_KEY, _stop_words(spark))
 
 
 def keyword_extraction_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,7 +201,7 @@ def positive_attention_report_job(spark: SparkSession, folder: str) -> DataFrame
     out = run_folder(spark, "positive_attention_report")
     trees.quarantined_lines(lines).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
     report = report_plan.positive_attention_report(
-        lines, read_table(spark, folder, "lemma_lines"), read_table(spark, folder, "lexicon_lines"), _stop(spark)
+        lines, read_table(spark, folder, "lemma_lines"), read_table(spark, folder, "lexicon_lines"), _stop_words(spark)
     )
     return files.write_report(report, out).select(*report_plan.REPORT_COLUMNS)
 
@@ -317,13 +317,13 @@ def daily_run_job(spark: SparkSession, folder: str) -> DataFrame:
     _start(spark)
     lemma_lines, lexicon_lines = _dicts(spark, folder)
     return daily.daily_run(_pages(spark, folder), _communities(spark, folder), lemma_lines, lexicon_lines,
-                           _stop(spark), run_folder(spark, "daily_run"))
+                           _stop_words(spark), run_folder(spark, "daily_run"))
 
 
 def _backfill(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     lemma_lines, lexicon_lines = _dicts(spark, folder)
     return daily.backfill_reports(read_table(spark, folder, "comment_trees"), _pages(spark, folder),
-                                  _communities(spark, folder), lemma_lines, lexicon_lines, _stop(spark),
+                                  _communities(spark, folder), lemma_lines, lexicon_lines, _stop_words(spark),
                                   root or run_folder(spark, "backfill_reports"))
 
 
@@ -331,7 +331,7 @@ def _report_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The backfill's report rows for both eras, without the dated folders. They are stored
     once in the checkpoint folder, because the analytics read them more than once."""
     lemma_lines, lexicon_lines = _dicts(spark, folder)
-    stop = _stop(spark)
+    stop = _stop_words(spark)
     trees_part = stable(report_plan.positive_attention_report(
         read_table(spark, folder, "comment_trees"), lemma_lines, lexicon_lines, stop))
     pages_part = stable(daily.page_report(_pages(spark, folder), _communities(spark, folder),
@@ -358,7 +358,7 @@ def legacy_staged_report_job(spark: SparkSession, folder: str) -> DataFrame:
     _start(spark)
     lemma_lines, lexicon_lines = _dicts(spark, folder)
     return daily.legacy_staged_report(read_table(spark, folder, "comment_trees"), lemma_lines, lexicon_lines,
-                                      _stop(spark), run_folder(spark, "legacy_staged_report"))
+                                      _stop_words(spark), run_folder(spark, "legacy_staged_report"))
 
 
 def post_csv_round_trip_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -382,11 +382,11 @@ def zip_join_job(spark: SparkSession, folder: str) -> DataFrame:
     posts = _tree_posts(spark, folder).select(*POST_KEY)
     scored = kw.keyword_sentiment(_tree_keywords(spark, folder), _lemmas(spark, folder), _lexicon(spark, folder))
     order = ["run_date", "link", "community"]
-    left = posts.repartition(3)
-    right = scored.select(*order, "result_score_double").repartition(5, "result_score_double")
-    paired = ordering.zip_join(left.select(*order), right.select(*[F.col(c).alias("_" + c) for c in order],
-                                                                   "result_score_double"),
-                               order, ["_" + c for c in order])
+    # The scores travel as their own list: spread round-robin, unlike the posts, which keep
+    # the partitioning of their key.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    right = scored.select(*[F.col(c).alias("_" + c) for c in order], "result_score_double").repartition(n)
+    paired = ordering.zip_join(posts.select(*order), right, order, ["_" + c for c in order])
     return paired.select("row_id", "link", "result_score_double")
 
 
@@ -487,7 +487,7 @@ def approx_vocabulary_size_job(spark: SparkSession, folder: str) -> DataFrame:
 def approx_keyword_heavy_hitters_job(spark: SparkSession, folder: str) -> DataFrame:
     _start(spark)
     docs = kw.by_post(_tree_posts(spark, folder))
-    ranked = yake.yake_keywords(text_ops.sentence_tokens(docs, POST_KEY), POST_KEY, _stop(spark))
+    ranked = yake.yake_keywords(text_ops.sentence_tokens(docs, POST_KEY), POST_KEY, _stop_words(spark))
     return analytics.keyword_heavy_hitters(ranked)
 
 
@@ -496,7 +496,7 @@ def report_with_keywords_job(spark: SparkSession, folder: str) -> DataFrame:
     _start(spark)
     report = _report_rows(spark, folder)
     posts = _unified(spark, folder).join(report.select(*POST_KEY), POST_KEY, "left_semi")
-    extracted = kw.keyword_extraction(posts, _stop(spark))
+    extracted = kw.keyword_extraction(posts, _stop_words(spark))
     terms = positive_terms(extracted, POST_KEY, "keywords_string", _lemmas(spark, folder), _lexicon(spark, folder))
     return report.join(extracted.select(*POST_KEY, "keywords_string"), POST_KEY, "left").join(
         terms, POST_KEY, "left").select(
@@ -506,7 +506,7 @@ def report_with_keywords_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def community_top_keywords_job(spark: SparkSession, folder: str) -> DataFrame:
     _start(spark)
-    return analytics.community_top_keywords(kw.keyword_extraction(_unified(spark, folder), _stop(spark)))
+    return analytics.community_top_keywords(kw.keyword_extraction(_unified(spark, folder), _stop_words(spark)))
 
 
 def keyword_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -558,7 +558,7 @@ def streaming_attention_report_job(spark: SparkSession, folder: str) -> DataFram
     _start(spark)
     lemma_lines, lexicon_lines = _dicts(spark, folder)
     return streams.streaming_attention_report(_page_stream(spark, folder), _communities(spark, folder),
-                                              lemma_lines, lexicon_lines, _stop(spark),
+                                              lemma_lines, lexicon_lines, _stop_words(spark),
                                               run_folder(spark, "streaming_attention_report"))
 
 
