@@ -6,5 +6,5 @@ WITH per_id AS (
 )
 SELECT run_date, community, kind, count(*) AS n_fetches, sum(CAST(usable AS BIGINT)) AS n_usable,
        sum(CASE WHEN CAST(timezone('UTC', fetched_at) AS DATE) > run_date THEN 1 ELSE 0 END) AS n_late,
-       max(fetched_at) AS last_fetched_at
+       CAST(timezone('UTC', max(fetched_at)) AS TIMESTAMP) AS last_fetched_at
 FROM per_id GROUP BY run_date, community, kind
