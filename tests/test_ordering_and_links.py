@@ -71,3 +71,17 @@ def test_connected_components_and_groups(spark):
     listed = spark.createDataFrame([(i, c) for i, c in enumerate("ABCDEG")], "seed_pos long, community string")
     got = {r.community: (r.group_root, r.group_size) for r in crosspost_community_groups(cross, listed).collect()}
     assert got == {"A": ("A", 3), "B": ("A", 3), "C": ("A", 3), "D": ("D", 1), "E": ("E", 1), "G": ("G", 1)}
+
+
+def test_row_index_holds_on_large_tables_with_other_columns(spark):
+    rows = spark.range(200_000).selectExpr("pmod(id * 7919, 200000) AS k", "concat('x', id) AS other").repartition(7)
+    found = with_row_index(rows, ["k"])
+    assert found.count() == 200_000 and found.where("row_id <> k").isEmpty()
+
+
+def test_group_positions_hold_on_large_tables_with_a_hot_group(spark):
+    rows = spark.range(200_000).selectExpr(
+        "if(id % 3 = 0, 0, id % 3000) AS g", "pmod(id * 7919, 200000) AS k", "concat('x', id) AS other").repartition(7)
+    found = index_within_groups(rows, ["g"], ["k"])
+    plain = rows.selectExpr("k", "row_number() OVER (PARTITION BY g ORDER BY k) - 1 AS want")
+    assert found.count() == 200_000 and found.join(plain, "k").where("pos <> want").isEmpty()

@@ -1,4 +1,4 @@
-"""Connected components by iterative minimum-label propagation over an edge table."""
+"""Connected components over an edge table, in a logarithmic number of passes."""
 
 from __future__ import annotations
 
@@ -8,25 +8,46 @@ from pyspark.sql import functions as F
 from threadlens.session import stable
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _to_roots(parents: DataFrame) -> DataFrame:
+    """Follow (node, root) pointers to their ends, doubling the distance covered each pass."""
+    while True:
+        above = parents.select(F.col("node").alias("root"), F.col("root").alias("_above"))
+        jumped = stable(parents.join(above, "root", "left").select(
+            "node", F.coalesce("_above", "root").alias("root"), (F.col("_above") < F.col("root")).alias("_moved")))
+        parents = jumped.drop("_moved")
+        if jumped.where("_moved").isEmpty():
+            return parents
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component: (node, root).
 
-    ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst`` (undirected). Each round
-    gives every node the smallest label among itself and its neighbours; it stops when no
-    label changes. Labels are written to the checkpoint folder each round, so lineage stays
-    short however many rounds a long chain needs.
+    ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst`` (undirected; rows with a
+    NULL end are ignored). Each pass points every node at its smallest neighbour, follows the
+    pointers to their ends, and joins each finished tree into one node of a smaller graph, so
+    a chain of any length needs few passes. A node with very many neighbours is only ever
+    aggregated, never gathered.
     """
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = stable(und.where("src IS NOT NULL AND dst IS NOT NULL").distinct())
-    all_nodes = nodes.select("node").unionByName(und.select(F.col("src").alias("node"))).distinct()
-    labels = stable(all_nodes.withColumn("root", F.col("node")))
-    for _ in range(max_rounds):
-        offers = und.join(labels.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
-            F.min("root").alias("offer")).withColumnRenamed("dst", "node")
-        updated = labels.join(offers, "node", "left").select(
-            "node", F.least("root", F.coalesce("offer", "root")).alias("root"), F.col("root").alias("_old"))
-        updated = stable(updated)
-        if updated.where(F.col("root") != F.col("_old")).isEmpty():
-            return updated.drop("_old").join(nodes.select("node"), "node", "left_semi")
-        labels = updated.drop("_old")
-    raise RuntimeError("connected components did not converge")
+    rest = edges.where("src IS NOT NULL AND dst IS NOT NULL AND src <> dst").select("src", "dst")
+    labels = None
+    while True:
+        both = rest.unionByName(rest.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        nearest = stable(both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("_low"))
+                         .select("node", F.least("node", "_low").alias("root")))
+        if nearest.isEmpty():
+            break
+        roots = _to_roots(nearest)
+        if labels is None:
+            labels = roots
+        else:
+            onward = roots.select(F.col("node").alias("root"), F.col("root").alias("_onward"))
+            labels = stable(labels.join(onward, "root", "left").select(
+                "node", F.coalesce("_onward", "root").alias("root")))
+        ends = roots.select(F.col("node").alias("src"), F.col("root").alias("_src"))
+        rest = rest.join(ends, "src").select(F.col("_src").alias("src"), "dst")
+        rest = rest.join(ends.toDF("dst", "_dst"), "dst").select("src", F.col("_dst").alias("dst"))
+        rest = stable(rest.where("src <> dst").distinct())
+    if labels is None:
+        return nodes.select("node", F.col("node").alias("root")).distinct()
+    return nodes.select("node").distinct().join(labels, "node", "left").select(
+        "node", F.coalesce("root", "node").alias("root"))

@@ -2,7 +2,9 @@
 
 Dense ids never come from one global window. Rows are range-partitioned on the order,
 numbered inside each range, and shifted by the sizes of the earlier ranges; the size table
-has one row per range, so it is always small enough to broadcast.
+has one row per range, so it is always small enough to broadcast. The numbered ranges are
+written to the checkpoint folder before their sizes are taken: range boundaries come from a
+sample, and two uses of one plan may sample twice and disagree.
 """
 
 from __future__ import annotations
@@ -10,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadlens.session import stable
+
 
 def with_row_index(df: DataFrame, order: list[str], out: str = "row_id",
                    buckets: int | None = None) -> DataFrame:
@@ -20,8 +24,8 @@ def with_row_index(df: DataFrame, order: list[str], out: str = "row_id",
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_in_part", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
+    tagged = stable(ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_in_part", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
         "_offset",
@@ -48,8 +52,8 @@ def index_within_groups(df: DataFrame, group: list[str], order: list[str], out:
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [*group, *order]
     ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-    tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_in_part", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
+    tagged = stable(ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_in_part", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
     pieces = tagged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"), F.min("_in_part").alias("_first"))
     earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     pieces = pieces.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
