@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.session import stable
+from threadlens.session import written
 
 
 def _to_roots(parents: DataFrame) -> DataFrame:
     """Follow (node, root) pointers to their ends, doubling the distance covered each pass."""
     while True:
         above = parents.select(F.col("node").alias("root"), F.col("root").alias("_above"))
-        jumped = stable(parents.join(above, "root", "left").select(
-            "node", F.coalesce("_above", "root").alias("root"), (F.col("_above") < F.col("root")).alias("_moved")))
+        jumped = written(parents.join(above, "root", "left").select(
+            "node", F.coalesce("_above", "root").alias("root"), (F.col("_above") < F.col("root")).alias("_moved")), "roots")
         parents = jumped.drop("_moved")
         if jumped.where("_moved").isEmpty():
             return parents
@@ -32,8 +32,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     labels = None
     while True:
         both = rest.unionByName(rest.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        nearest = stable(both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("_low"))
-                         .select("node", F.least("node", "_low").alias("root")))
+        nearest = written(both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("_low")).select(
+            "node", F.least("node", "_low").alias("root")), "nearest")
         if nearest.isEmpty():
             break
         roots = _to_roots(nearest)
@@ -41,12 +41,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             labels = roots
         else:
             onward = roots.select(F.col("node").alias("root"), F.col("root").alias("_onward"))
-            labels = stable(labels.join(onward, "root", "left").select(
-                "node", F.coalesce("_onward", "root").alias("root")))
+            labels = written(labels.join(onward, "root", "left").select(
+                "node", F.coalesce("_onward", "root").alias("root")), "labels")
         ends = roots.select(F.col("node").alias("src"), F.col("root").alias("_src"))
         rest = rest.join(ends, "src").select(F.col("_src").alias("src"), "dst")
         rest = rest.join(ends.toDF("dst", "_dst"), "dst").select("src", F.col("_dst").alias("dst"))
-        rest = stable(rest.where("src <> dst").distinct())
+        rest = written(rest.where("src <> dst").distinct(), "edges")
     if labels is None:
         return nodes.select("node", F.col("node").alias("root")).distinct()
     return nodes.select("node").distinct().join(labels, "node", "left").select(

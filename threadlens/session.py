@@ -62,6 +62,18 @@ def stable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    Unlike ``stable`` this forgets the sort orders and filters that Spark knows of the rows.
+    In a loop of joins those double each time, until planning takes minutes. The sizes of the
+    new table are known, so small ones are broadcast without a hint.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def tune(spark: SparkSession) -> SparkSession:
     """Session settings the jobs are planned for.
 
