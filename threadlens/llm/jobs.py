@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.llm import near_duplicates, quality_rules, sharding, source_mixing
+from threadlens.llm import decontamination, near_duplicates, quality_rules, sharding, source_mixing, toxicity
 from threadlens.session import read_table
 
 
@@ -34,3 +34,17 @@ def sharding_job(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by four-word shingle sets that are 80% alike."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), length=4)
+
+
+def decontamination_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found in a document."""
+    return decontamination.benchmark_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a model that never saw the labels of the held-out quarter."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = read_table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label")).where(~held_out)
+    scores = toxicity.toxicity_scores(docs, toxicity.trained_weights(docs.join(labels, "doc_id")))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
