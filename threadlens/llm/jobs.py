@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.llm import decontamination, near_duplicates, quality_rules, sharding, source_mixing, toxicity
-from threadlens.session import read_table
+from threadlens.llm import decontamination, near_duplicates, quality_rules, secrets, sharding, source_mixing, token_counts, toxicity
+from threadlens.session import read_table, written
 
 
 def quality_rules_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,3 +50,24 @@ def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label")).where(~held_out)
     scores = toxicity.toxicity_scores(docs, toxicity.trained_weights(docs.join(labels, "doc_id")))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def secret_scan_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document, with a digest of those found by pattern."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    ratios = written(secrets.step_ratios(secrets.labelled_samples(spark, docs)), "ratios")
+    rows = secrets.secret_spans(docs, ratios)
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return rows.select("doc.doc_id", count("assign"), count("access"), count("hex"),
+                       F.sha2(secrets.span_list(F.col("base")), 256).alias("base_sha256"), secrets.span_list(F.col("spans")).alias("spans"))
+
+
+def token_count_job(spark: SparkSession, folder: str, ranks_file: str | None = None) -> DataFrame:
+    """Token totals of all documents for every context limit.
+
+    ``ranks_file`` is the vocabulary; by default byte_bpe_50k.tiktoken in the folder that the environment
+    variable TOKENIZER_DIR names.
+    """
+    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    docs = read_table(spark, folder, "documents")
+    return token_counts.length_histogram(token_counts.encoded_lengths(docs, ranks_file))

@@ -18,8 +18,8 @@ from threadlens.llm.words import hashed_texts, scrambled
 
 SLOTS = 1 << 20
 MAX_EXAMPLES = 12_000  # labelled texts that a model is fitted on
-PASSES = 3
-RATE, SMOOTH, L1, L2 = 0.08, 1.0, 3.0, 1.0
+PASSES = 4
+RATE, SMOOTH, L1, L2 = 0.5, 1.0, 10.0, 1.0
 
 
 def text_slots(words: np.ndarray) -> np.ndarray:
