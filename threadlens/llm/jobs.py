@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.llm import decontamination, near_duplicates, quality_rules, secrets, sharding, source_mixing, token_counts, toxicity
-from threadlens.session import read_table, written
+from threadlens.llm import decontamination, near_duplicates, personal_data, quality_rules, secrets, sharding, source_mixing, token_counts, toxicity
+from threadlens.session import read_table
 
 
 def quality_rules_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,14 +52,17 @@ def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
+def _of_kind(kind: str) -> Column:
+    return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
 def secret_scan_job(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document, with a digest of those found by pattern."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    ratios = written(secrets.step_ratios(secrets.labelled_samples(spark, docs)), "ratios")
+    ratios = secrets.step_ratios(secrets.labelled_samples(spark, docs))
     rows = secrets.secret_spans(docs, ratios)
-    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    return rows.select("doc.doc_id", count("assign"), count("access"), count("hex"),
-                       F.sha2(secrets.span_list(F.col("base")), 256).alias("base_sha256"), secrets.span_list(F.col("spans")).alias("spans"))
+    counts = [_of_kind(kind) for kind in ("assign", "access", "hex")]
+    return rows.select("doc.doc_id", *counts, F.sha2(secrets.span_list(F.col("base")), 256).alias("base_sha256"), secrets.span_list(F.col("spans")).alias("spans"))
 
 
 def token_count_job(spark: SparkSession, folder: str, ranks_file: str | None = None) -> DataFrame:
@@ -71,3 +74,11 @@ def token_count_job(spark: SparkSession, folder: str, ranks_file: str | None = N
     ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     docs = read_table(spark, folder, "documents")
     return token_counts.length_histogram(token_counts.encoded_lengths(docs, ranks_file))
+
+
+def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, with a digest of what is found by pattern."""
+    rows = personal_data.personal_spans(read_table(spark, folder, "documents"))
+    counts = [_of_kind(kind) for kind in personal_data.KINDS]
+    return rows.select("doc_id", *counts, F.sha2(secrets.span_list(F.col("base")), 256).alias("base_sha256"),
+                       secrets.span_list(F.col("spans")).alias("spans"))

@@ -48,8 +48,8 @@ def _steps(token: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.length(token) - 1), lambda i: code(i) * CODES + code(i + 1))
 
 
-def step_ratios(samples: DataFrame) -> DataFrame:
-    """One row, ``ratios``: the log-likelihood ratio of every character pair, random over ordinary.
+def step_ratios(samples: DataFrame) -> Column:
+    """The log-likelihood ratio of every character pair, random over ordinary, as a constant array.
 
     ``samples`` holds (token, random). Tokens under two characters, or not in ASCII, are left out.
     """
@@ -60,8 +60,8 @@ def step_ratios(samples: DataFrame) -> DataFrame:
     # Pairs never seen count as a few sightings spread over the 64 usual characters.
     totals = every.groupBy("before").agg((F.sum("r") + 16).alias("_r"), (F.sum("o") + 16).alias("_o"))
     ratio = F.log((F.col("r") + 0.25) / F.col("_r")) - F.log((F.col("o") + 0.25) / F.col("_o"))
-    return every.join(totals, "before").groupBy().agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("step", ratio.alias("ratio")))), lambda x: x["ratio"]).alias("ratios"))
+    found = every.join(totals, "before").select("step", F.round(ratio, 3).alias("ratio")).collect()  # CODES * CODES rows
+    return F.split(F.lit(",".join(str(r.ratio) for r in sorted(found))), ",").cast("array<double>")
 
 
 def labelled_samples(spark: SparkSession, docs: DataFrame, texts: int = 1000) -> DataFrame:
@@ -88,12 +88,12 @@ def reads_as_random(token: Column, ratios: Column) -> Column:
     return token.rlike("[0-9]") & token.rlike("[A-Za-z]") & (total >= (F.length(token) - 1) * LEAST_RATIO)
 
 
-def secret_spans(docs: DataFrame, ratios: DataFrame) -> DataFrame:
+def secret_spans(docs: DataFrame, ratios: Column) -> DataFrame:
     """Secrets in every text: (doc, base, spans), one row for each row of ``docs``.
 
     ``doc`` is the row as it came. ``base`` holds the spans found by pattern, in order of start and then
     of kind: assign, access, hex. ``spans`` also holds those that read as random and touch none of the
-    others. ``ratios`` is the row made by ``step_ratios``. NULL and empty texts have no spans.
+    others. ``ratios`` comes from ``step_ratios``. NULL and empty texts have no spans.
     """
     text = F.col("_text")
     base = F.sort_array(F.concat(
@@ -102,7 +102,7 @@ def secret_spans(docs: DataFrame, ratios: DataFrame) -> DataFrame:
     rows = docs.select(F.struct("*").alias("doc"), F.coalesce("text", F.lit("")).alias("_text")).withColumn("base", base)
     rows = rows.withColumn("_more", found_spans(text, CANDIDATE, 3, "random", lambda m: m.rlike("[0-9]") & m.rlike("[A-Za-z]")))
     apart = F.filter("_more", lambda x: ~F.exists("base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))
-    random = bound(ratios.scalar(), lambda table: F.filter(apart, lambda x: reads_as_random(
+    random = bound(ratios, lambda table: F.filter(apart, lambda x: reads_as_random(
         F.substring(text, x["start"] + 1, x["end"] - x["start"]), table)))
     more = F.when(F.size("_more") > 0, random).otherwise(F.col("_more"))
     return rows.select("doc", "base", F.sort_array(F.concat("base", more)).alias("spans"))
