@@ -39,8 +39,9 @@ def line_fails(line: Column) -> Column:
 
 def repeated_run_words(words: Column) -> Column:
     """How many words lie in a run of three words that occurs more than once."""
-    runs = F.slice(F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2))),
-                   1, F.greatest(F.size(words) - 2, F.lit(0)))
+    def runs(every: Column) -> Column:
+        hashed = F.transform(every, lambda w, i: F.xxhash64(w, F.get(every, i + 1), F.get(every, i + 2)))
+        return F.slice(hashed, 1, F.greatest(F.size(every) - 2, F.lit(0)))
 
     def covered(at: Column) -> Column:
         steps = F.transform(at, lambda p, k: F.least(F.lit(3), F.coalesce(F.get(at, k + 1) - p, F.lit(3))))
@@ -54,7 +55,7 @@ def repeated_run_words(words: Column) -> Column:
         placed = F.transform(r, lambda run, at: F.struct(run.alias("run"), at.alias("at")))
         return F.when(F.size(F.array_distinct(r)) < F.size(r), bound(F.sort_array(placed), repeats)).otherwise(0)
 
-    return bound(runs, count)
+    return bound(bound(words, runs), count)
 
 
 def clean_lines(docs: DataFrame, most_lost: int = 50) -> DataFrame:
@@ -71,15 +72,17 @@ def clean_lines(docs: DataFrame, most_lost: int = 50) -> DataFrame:
     worded = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     rows = docs.select(F.struct("*").alias("doc"), F.coalesce("text", F.lit("")).alias("_text"))
     rows = rows.withColumn("_words", words_of(text)).withColumn("_lines", worded)
-    rows = rows.select(
-        "doc", "_text",
+    measures = F.struct(
         F.array_join(F.filter("_lines", lambda line: ~line_fails(line)), "\n").alias("text"),
         F.size(words).cast("long").alias("n_words"),
         F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         repeated_run_words(words).cast("long").alias("n_repeat_words"),
+        F.length(text).alias("_length"),
     )
+    # As a generated row, so that a filter on the verdict does not measure every text a second time.
+    rows = rows.select("doc", F.inline(F.array(measures)))
     failed = (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
-    lost = (F.length("_text") - F.length("text")) * 100 > F.length("_text") * most_lost
-    return rows.withColumn("base_failed", failed).withColumn("kept", ~failed & ~lost).drop("_text")
+    lost = (F.col("_length") - F.length("text")) * 100 > F.col("_length") * most_lost
+    return rows.withColumn("base_failed", failed).withColumn("kept", ~failed & ~lost).drop("_length")
