@@ -22,10 +22,10 @@ from threadlens.llm.words import Hashed, hashed_texts, scrambled
 
 PASSAGE = 64
 CELL = PASSAGE // 2
-THRESHOLD = 0.5  # of an item's score against itself
+THRESHOLD = 0.6  # of an item's score against itself
 COVERED = 0.8  # of a question's or an answer's words
 RUN = 5
-ITEM_BLOCK = 16
+ITEM_BLOCK = 4
 INDEX_BYTES = 4 << 20  # benchmark text in one index; larger benchmarks take several
 _PLACES = np.random.default_rng(77).integers(1, 2**63, RUN, dtype=np.uint64) | np.uint64(1)
 
@@ -41,6 +41,11 @@ def _runs(words: np.ndarray, size: int) -> np.ndarray:
     return scrambled(total)
 
 
+def _with_next(sums: np.ndarray, same: np.ndarray) -> np.ndarray:
+    """Each cell's sum plus that of the next cell, where it belongs to the same text."""
+    return sums + np.append(sums[1:], 0) * same
+
+
 class ItemIndex:
     """Impacts of words on benchmark items, with their upper bounds, and the items' words."""
 
@@ -81,6 +86,24 @@ class ItemIndex:
         known = self.vocabulary[place] == words[at]
         return at[known], place[known]
 
+    def reachable(self, cells: np.ndarray, cell: np.ndarray, term: np.ndarray, same: np.ndarray) -> np.ndarray:
+        """Which passages, given by their first cells, can reach the threshold on some block of items."""
+        out = np.zeros(len(cells), bool)
+        step = max(1, (1 << 21) // (CELL * self.block_best.shape[1]))  # passages whose bounds fit in memory
+        for i in range(0, len(cells), step):
+            low, high = cells[i], cells[min(i + step, len(cells)) - 1] + 2
+            for start in range(low, high, step):  # likely passages may lie far apart
+                stop = min(start + step, high)
+                a, b = np.searchsorted(cell, (start, stop + 1))
+                sums = np.zeros((stop + 1 - start, self.block_best.shape[1]), np.float32)
+                if a < b:
+                    ends = np.flatnonzero(np.diff(cell[a:b], prepend=-1))
+                    sums[cell[a:b][ends] - start] = np.add.reduceat(self.block_best[term[a:b]], ends, axis=0)
+                here = np.flatnonzero((cells[i : i + step] >= start) & (cells[i : i + step] < stop)) + i
+                at = cells[here] - start
+                out[here] = ((sums[at] + sums[at + 1] * same[cells[here], None]) >= THRESHOLD).any(axis=1)
+        return out
+
     def retrieved(self, terms: np.ndarray) -> list[tuple[int, float]]:
         """Items whose score against the distinct ``terms`` reaches the threshold."""
         blocks = np.flatnonzero(self.block_best[terms].sum(axis=0) >= THRESHOLD)
@@ -107,20 +130,19 @@ class ItemIndex:
         if not len(words) or not self.ids:
             return
         at, place = self.terms(words)
-        bound = np.zeros(len(words))
-        bound[at] = self.best[place]
         cells = -(-np.diff(first) // CELL)
         text = np.repeat(np.arange(len(cells)), cells)
         begin = first[text] + CELL * (np.arange(len(text)) - np.repeat(np.cumsum(cells) - cells, cells))
-        sums = np.add.reduceat(bound, begin)
-        sums[:-1] += np.where(text[1:] == text[:-1], sums[1:], 0)
+        same = np.append(text[1:] == text[:-1], False)
+        # Distinct words of each cell; a passage is a cell and the next one of its text.
+        cell, term = np.divmod(np.unique((np.searchsorted(begin, at, "right") - 1) * len(self.vocabulary) + place), len(self.vocabulary))
+        likely = np.flatnonzero(_with_next(np.bincount(cell, self.best[term], len(begin)), same) >= THRESHOLD)
+        likely = likely[self.reachable(likely, cell, term, same)]
         best: dict[tuple[int, int], tuple[float, float, float]] = {}
-        for c in np.flatnonzero(sums >= THRESHOLD):
+        for c in likely:
             t, start = int(text[c]), int(begin[c])
             stop = min(start + PASSAGE, int(first[t + 1]))
             terms = np.unique(place[np.searchsorted(at, start) : np.searchsorted(at, stop)])
-            if self.best[terms].sum() < THRESHOLD:
-                continue
             for item, score in self.retrieved(terms):
                 reach = len(self.words[item])
                 near = words[max(int(first[t]), start - reach) : min(int(first[t + 1]), stop + reach)]
