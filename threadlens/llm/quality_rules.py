@@ -22,17 +22,21 @@ BOILERPLATE = (
     r"(?i)all rights reserved|copyright|©|terms of (?:use|service)|privacy policy|cookies?\b|javascript|lorem ipsum"
     r"|subscribe|sign (?:up|in)\b|log ?in\b|click here|read more|(?:licensed|released) under"
 )
-SEPARATORS = r"[^|»›•·]+"
+SEPARATOR, NO_SEPARATOR = r"[|»›•·]", r"[^|»›•·]+"
 
 
 def line_fails(line: Column) -> Column:
     """Whether one line breaks a rule. A line without a word fails none."""
-    marks = F.length(F.regexp_replace(line, r"[\p{L}\p{N}\p{M}\s]+", ""))
-    parts = F.length(F.regexp_replace(line, SEPARATORS, ""))
+    def marks(n: Column) -> Column:
+        return (n >= 4) & (n * 100 > F.length(line) * 15)
+
+    def pieces(n: Column) -> Column:
+        return (n >= 2) & (F.length(line) < n * 30)
+
     return (
-        ((marks >= 4) & (marks * 100 > F.length(line) * 15))
-        | ((parts >= 2) & (F.length(line) < parts * 30))
-        | ((F.length(line) < 60) & line.rlike(r"^\s*(?:\S+\s+){0,2}[^\s]*[\p{L}\p{N}]\s*$"))
+        bound(F.length(F.regexp_replace(line, r"[\p{L}\p{N}\p{M}\s]+", "")), marks)
+        | (line.rlike(SEPARATOR) & bound(F.length(F.regexp_replace(line, NO_SEPARATOR, "")), pieces))
+        | ((F.length(line) < 60) & line.rlike(r"^\s*(?:\S+\s+){0,2}\S*[\p{L}\p{N}]\s*$"))
         | ((F.length(line) < 200) & line.rlike(BOILERPLATE))
     )
 
