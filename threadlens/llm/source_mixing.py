@@ -110,10 +110,10 @@ def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     """
     _, pieces = mix_plan(docs, **options)
     takes = pieces.groupBy("doc_id").agg(F.collect_list(F.struct("skip", "words")).alias("_takes"))
-    spaced = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    cut = docs.select(F.col("doc_id").alias("_id"), F.struct("*").alias("_doc"), spaced.alias("_words")).join(
-        takes.withColumnRenamed("doc_id", "_id"), "_id")
-    texts = F.transform("_takes", lambda t: F.ltrim(F.array_join(F.slice("_words", t["skip"].cast("int") + 1, t["words"].cast("int")), "")))
+    spaced = F.regexp_extract_all(F.col("_doc.text"), F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
+    cut = docs.select(F.col("doc_id").alias("_id"), F.struct("*").alias("_doc")).join(takes.withColumnRenamed("doc_id", "_id"), "_id")
+    texts = bound(spaced, lambda words: F.transform("_takes", lambda t: F.ltrim(
+        F.array_join(F.slice(words, t["skip"].cast("int") + 1, t["words"].cast("int")), ""))))
     cut = cut.select("_doc", F.explode(texts).alias("_text"))
     return cut.select(*(F.col("_text").alias(c) if c == "text" else F.length("_text").cast(t).alias(c) if c == "n_chars"
                         else F.col("_doc")[c].alias(c) for c, t in docs.dtypes))
