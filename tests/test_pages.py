@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from htmlref import thread_comments as reference_comments
-from threadlens.operators.pages import extract_links, nth_menu_link, thread_comments
+from threadlens.functions.html import visible_text
+from threadlens.operators.pages import extract_links, nth_menu_link, thread_comments, without_non_text
 from threadlens.sources.crawl import usable_fetches
 
 LISTING = (
@@ -95,3 +96,12 @@ def test_listing_operators_match_reference_on_stored_pages(spark, data_dir, scal
         assert mine == want, r.page_id
         want_top = nth_menu_href(r.html)
         assert (html_lib.unescape(tops[r.page_id]) if tops[r.page_id] else None) == want_top, r.page_id
+
+
+def test_menu_item_without_a_link_and_text_edge_cases(spark):
+    # Made-up markup: the fifth item has no link, and one follows the list.
+    html = '<div id="header-bottom-left"><ul>' + '<li><a href="/a">x</a></li>' * 4 + '<li>top</li></ul><a href="/late">y</a></div>'
+    assert nth_menu_link(spark.createDataFrame([(html,)], "html string")).first().top_href is None
+    text = "caf&eacute; gr<script>x</script>eat &amp;eacute; I <3 you &bogus; <b>&lt;i&gt;</b>"
+    got = spark.createDataFrame([(text,)], "t string").select(visible_text(without_non_text(F.col("t")))).first()[0]
+    assert got == "café great &eacute; I <3 you &bogus; <i>"

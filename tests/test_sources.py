@@ -2,7 +2,9 @@
 
 import pytest
 
-from threadlens.sources.comment_trees import parse_comment_trees, quarantined_lines
+from pyspark.sql import functions as F
+
+from threadlens.sources.comment_trees import TREE_SKELETON, parse_comment_trees, quarantined_lines, tree_skeleton
 from threadlens.sources.dictionaries import (lemma_conflicts, lexicon_conflicts, parse_lemma_dictionary,
                                              parse_lexicon)
 
@@ -64,3 +66,10 @@ def test_parse_comment_trees(spark, tree_lines):
 def test_quarantine(spark, tree_lines):
     got = {r.line_no: r.reason for r in quarantined_lines(tree_lines).collect()}
     assert got == {2: "invalid", 3: "empty", 4: "null", 6: "invalid", 7: "invalid", 8: "invalid"}
+
+
+def test_comment_line_with_very_many_links_parses(spark):
+    links = ", ".join(f'"l{i}": ["a", "b"]' for i in range(50_000))
+    body = '{"Town": {' + links + "}}"
+    rows = spark.createDataFrame([(body,), (body[:-1],)], "body string").select(tree_skeleton(F.col("body")).rlike(TREE_SKELETON))
+    assert [r[0] for r in rows.collect()] == [True, False]

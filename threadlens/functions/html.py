@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Named character references decoded in text, written as (name, character). "amp" is
-# decoded last so that an escaped reference such as "&amp;lt;" becomes "&lt;" and stops.
+# Common named character references, written as (name, character). They are replaced
+# directly; all others of the HTML standard are looked up. "amp" is decoded last so that an escaped reference such as "&amp;lt;" becomes "&lt;" and stops.
 NAMED_ENTITIES = [
     ("lt", "<"), ("gt", ">"), ("quot", '"'), ("apos", "'"), ("nbsp", " "),
     ("copy", "©"), ("reg", "®"), ("trade", "™"), ("middot", "·"),
@@ -22,6 +25,8 @@ NAMED_ENTITIES = [
     ("rarr", "→"), ("uarr", "↑"), ("darr", "↓"), ("hearts", "♥"),
 ]
 
+OTHER_ENTITY = r"&(?!amp;)[A-Za-z][A-Za-z0-9]*;"
+OTHER_NAMES = json.dumps({f"&{name}": char for name, char in html5.items() if name.endswith(";") and name.lower() != "amp;"})
 NUMERIC_ENTITY = r"&#(?:[0-9]{1,7}|[xX][0-9a-fA-F]{1,6});"
 
 
@@ -51,10 +56,14 @@ def _numeric_entity_value(ref: Column) -> Column:
 
 
 def decode_entities(text: Column) -> Column:
-    """Decode named (common) and numeric character references in ``text``."""
+    """Decode named and numeric character references in ``text``; unknown names stay."""
     out = text
     for name, char in NAMED_ENTITIES:
         out = F.replace(out, F.lit(f"&{name};"), F.lit(char))
+    names = F.from_json(F.lit(OTHER_NAMES), "map<string,string>")
+    others = F.aggregate(F.array_distinct(F.regexp_extract_all(out, F.lit(OTHER_ENTITY), 0)), out,
+                         lambda acc, ref: F.replace(acc, ref, F.coalesce(F.element_at(names, ref), ref)))
+    out = F.when(out.rlike(OTHER_ENTITY), others).otherwise(out)
     out = F.aggregate(
         F.regexp_extract_all(out, F.lit(NUMERIC_ENTITY), 0),
         out,
@@ -72,7 +81,7 @@ def visible_text(fragment: Column) -> Column:
     """Visible text of a markup fragment: ``<br>`` becomes a line break, other tags go,
     entities are decoded and the ends are trimmed."""
     no_br = F.regexp_replace(fragment, r"(?i)<br\b[^>]*>", "\n")
-    no_tags = F.regexp_replace(no_br, r"<[^>]*>", "")
+    no_tags = F.regexp_replace(no_br, r"<[a-zA-Z/!][^>]*>", "")
     return trim_space(decode_entities(no_tags))
 
 

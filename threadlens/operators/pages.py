@@ -19,14 +19,14 @@ from threadlens.sources.crawl import FETCH_KEY
 
 NON_TEXT = r"(?is)<script\b[^>]*>.*?(?:</script\s*>|\z)|<style\b[^>]*>.*?(?:</style\s*>|\z)|<!--.*?(?:-->|\z)"
 # One piece per start or end tag, text run, or stray '<'.
-PIECE = r"<[^>]*>|[^<]+|<"
+PIECE = r"<[a-zA-Z/!][^>]*>|[^<]+|<"
 ANCHOR = r"(?is)<a\b[^>]*>.*?(?:</a\s*>|\z)"
 START_TAG = r"(?is)^<a\b[^>]*>"
 
 
 def without_non_text(html: Column) -> Column:
     """Markup with scripts, styles and comments removed."""
-    return F.regexp_replace(html, NON_TEXT, " ")
+    return F.regexp_replace(html, NON_TEXT, "")
 
 
 def element_start(tag: str, attr: str, value: str) -> str:
@@ -54,7 +54,7 @@ def nth_menu_link(fetches: DataFrame, container_id: str = "header-bottom-left",
     menu = from_element(html, "[a-z0-9]+", "id", container_id)
     menu = F.regexp_extract(menu, r"(?is)^.*?(?:</div\s*>|\z)", 0)
     items = F.split(menu, r"(?i)<li\b")
-    item = F.get(items, n)
+    item = F.regexp_extract(F.get(items, n), r"(?is)^.*?(?=</li\s*>|</ul\s*>|\z)", 0)
     first_a = F.nullif(F.regexp_extract(item, r"(?is)<a\b[^>]*>", 0), F.lit(""))
     return fetches.withColumn("top_href", attribute(first_a, "href"))
 

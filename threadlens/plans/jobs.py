@@ -537,7 +537,7 @@ def quarantine_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 # Streaming -----------------------------------------------------------------------------------
 
 def _page_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return streams.file_stream(spark, folder, streams.PAGE_SCHEMA, "crawl_pages.parquet")
+    return streams.file_stream(spark, os.path.join(folder, "crawl_pages.parquet"), streams.PAGE_SCHEMA)
 
 
 def streaming_fetch_counts_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -565,7 +565,7 @@ def streaming_attention_report_job(spark: SparkSession, folder: str) -> DataFram
 def streaming_tree_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Comment-file posts maintained from a stream of lines."""
     _start(spark)
-    lines = streams.file_stream(spark, folder, streams.LINE_SCHEMA, "comment_trees.parquet")
+    lines = streams.file_stream(spark, os.path.join(folder, "comment_trees.parquet"), streams.LINE_SCHEMA)
     posts, _quarantine = streams.streaming_tree_ingest(lines, run_folder(spark, "streaming_tree_ingest"))
     return posts
 

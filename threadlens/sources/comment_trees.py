@@ -15,11 +15,12 @@ from threadlens.functions.scalar import stamp_to_date
 
 TREE_SCHEMA = "map<string,map<string,array<string>>>"
 
-# A JSON string literal, written with possessive loops so long strings never recurse.
+# A JSON string literal, written with possessive loops so long strings never recurse. The shapes below loop
+# the same way over arrays and objects of any length.
 _JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_ARRAY = r"\[(?:S(?:,S)*)?\]"
-_INNER = rf"\{{(?:S:{_ARRAY}(?:,S:{_ARRAY})*)?\}}"
-TREE_SKELETON = rf"^\{{(?:S:{_INNER}(?:,S:{_INNER})*)?\}}$"
+_ARRAY = r"\[(?:S(?:,S)*+)?\]"
+_INNER = rf"\{{(?:S:{_ARRAY}(?:,S:{_ARRAY})*+)?\}}"
+TREE_SKELETON = rf"^\{{(?:S:{_INNER}(?:,S:{_INNER})*+)?\}}$"
 
 
 def tree_skeleton(body):

@@ -23,15 +23,18 @@ PAGE_SCHEMA = ("page_id long, run_date date, fetched_at timestamp, community str
 LINE_SCHEMA = "source_file string, line_no long, body string"
 
 
-def file_stream(spark: SparkSession, folder: str, schema: str, glob: str | None = None,
+def file_stream(spark: SparkSession, path: str, schema: str,
                 files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet file stream over ``folder`` (optionally only files matching ``glob``)."""
+    """A stream of the Parquet table at ``path``, which is one file, a folder of part files or a glob.
+
+    Spark takes a plain path for a folder; as a glob that only matches itself it may also be a file.
+    """
+    if not set(path) & set("*?[{"):
+        path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def fetch_counts(pages: DataFrame) -> DataFrame:
