@@ -48,21 +48,26 @@ def _sets(batch: pa.RecordBatch, length: int) -> Iterator[np.ndarray]:
 
 
 def fingerprints(docs: DataFrame, length: int) -> DataFrame:
-    """(doc_id, n_shingles, set_key, signature) of each text; empty texts have no key."""
+    """(doc_id, n_shingles, set_key, signature, bytes) of each text; empty texts have no key.
+
+    ``bytes`` holds the low byte of each coordinate of the signature.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, signatures = [], [], []
+            sizes, keys, signatures, low = [], [], [], []
             for runs in _sets(batch, length):
                 sizes.append(len(runs))
                 keys.append(hashlib.blake2b(runs.tobytes(), digest_size=16).digest() if len(runs) else None)
-                signatures.append(_signature(runs).tobytes() if len(runs) else None)
+                signature = _signature(runs) if len(runs) else None
+                signatures.append(signature.tobytes() if len(runs) else None)
+                low.append(signature.astype(np.uint8).tobytes() if len(runs) else None)
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"), "n_shingles": pa.array(sizes, pa.int64()),
-                "set_key": pa.array(keys, pa.binary()), "signature": pa.array(signatures, pa.binary())})
+                "set_key": pa.array(keys, pa.binary()), "signature": pa.array(signatures, pa.binary()), "bytes": pa.array(low, pa.binary())})
 
     return docs.select("doc_id", "text").mapInArrow(
-        read, "doc_id long, n_shingles long, set_key binary, signature binary")
+        read, "doc_id long, n_shingles long, set_key binary, signature binary, bytes binary")
 
 
 def _entries(signatures: pa.Array) -> np.ndarray:
@@ -116,43 +121,56 @@ def postings(classes: DataFrame) -> DataFrame:
     return classes.select("member", "signature").mapInArrow(post, "entry long, member long")
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (src, dst) whose signatures collide often enough and whose full sets are similar."""
-    sides = [sets.toDF(end, f"{end}_signature", f"{end}_runs") for end in ("src", "dst")]
+def likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs (src, dst) whose signatures collide often enough, judged by a byte of each coordinate.
+
+    Equal coordinates have equal bytes, so no pair is lost; others rarely agree on enough bytes.
+    """
+    sides = [classes.select(F.col("member").alias(end), F.col("bytes").alias(f"{end}_bytes")) for end in ("src", "dst")]
     both = pairs.select("src", "dst").join(sides[1], "dst").join(sides[0], "src")
 
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            agree = (_entries(batch.column("src_signature")) == _entries(batch.column("dst_signature"))).sum(axis=1)
-            linked = np.zeros(batch.num_rows, bool)
-            for i in np.flatnonzero(agree >= MATCHES):
-                a, b = (np.frombuffer(batch.column(f"{end}_runs")[int(i)].as_buffer(), np.uint64) for end in ("src", "dst"))
-                if 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)):
-                    shared = len(np.intersect1d(a, b, assume_unique=True))
-                    linked[i] = 100 * shared >= percent * (len(a) + len(b) - shared)
-            yield batch.select(["src", "dst"]).filter(pa.array(linked))
+            if batch.num_rows:
+                a, b = (np.frombuffer(b"".join(batch.column(f"{end}_bytes").to_pylist()), np.uint8).reshape(-1, COORDINATES)
+                        for end in ("src", "dst"))
+                yield batch.select(["src", "dst"]).filter(pa.array((a == b).sum(axis=1) >= MATCHES))
 
-    return both.select("src", "dst", "src_signature", "dst_signature", "src_runs", "dst_runs").mapInArrow(
-        confirm, "src long, dst long")
+    return both.select("src", "dst", "src_bytes", "dst_bytes").mapInArrow(collide, "src long, dst long")
 
 
 def shingle_sets(docs: DataFrame, members: DataFrame, length: int) -> DataFrame:
-    """(member, signature, runs) of the texts named in ``members``; runs are the sorted hashes."""
+    """(member, runs) of the texts named in ``members``, once each; runs are the sorted hashes."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs = list(_sets(batch, length))
-            for i in range(0, len(runs), 500):
-                part = runs[i : i + 500]
-                yield pa.record_batch({
-                    "member": batch.column("doc_id").slice(i, len(part)),
-                    "signature": pa.array([_signature(x).tobytes() for x in part], pa.binary()),
-                    "runs": pa.array([x.tobytes() for x in part], pa.binary())})
+            for i in range(0, batch.num_rows, 500):
+                part = batch.slice(i, 500)
+                yield pa.record_batch({"member": part.column("doc_id"),
+                                       "runs": pa.array([x.tobytes() for x in _sets(part, length)], pa.binary())})
+
+    wanted = docs.select("doc_id", "text").join(members.toDF("doc_id").distinct(), "doc_id", "left_semi")
+    return wanted.mapInArrow(read, "member long, runs binary").dropDuplicates(["member"])
+
+
+def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
+    """The pairs (src, dst) whose full shingle sets are similar. Only texts of likely pairs are read again."""
+    pairs = written(likely(pairs, classes), "likely")
+    both = pairs
+    for end in ("dst", "src"):
+        both = both.join(shingle_sets(docs, pairs.select(end), length).toDF(end, f"{end}_runs"), end)
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked = np.zeros(batch.num_rows, bool)
+            for i in range(batch.num_rows):
+                a, b = (np.frombuffer(batch.column(f"{end}_runs")[i].as_buffer(), np.uint64) for end in ("src", "dst"))
+                if 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)):
+                    shared = len(np.intersect1d(a, b, assume_unique=True))
+                    linked[i] = 100 * shared >= percent * (len(a) + len(b) - shared)
+            yield batch.select(["src", "dst"]).filter(pa.array(linked))
 
-    wanted = docs.select("doc_id", "text").join(members.toDF("doc_id"), "doc_id", "left_semi")
-    return wanted.mapInArrow(read, "member long, signature binary, runs binary")
+    return both.select("src", "dst", "src_runs", "dst_runs").mapInArrow(confirm, "src long, dst long")
 
 
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -171,16 +189,15 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
         raise ValueError("the number of matching coordinates is set for similarities of 80 percent and above")
     prints = written(fingerprints(docs, length), "fingerprints")
     known = prints.where("set_key IS NOT NULL AND doc_id IS NOT NULL")
-    classes = written(known.groupBy("set_key").agg(F.min(F.struct("doc_id", "signature")).alias("_first")).select(
-        "set_key", F.col("_first.doc_id").alias("member"), F.col("_first.signature").alias("signature")), "classes")
+    classes = written(known.groupBy("set_key").agg(F.min(F.struct("doc_id", "signature", "bytes")).alias("_first")).select(
+        "set_key", F.col("_first.doc_id").alias("member"), "_first.signature", "_first.bytes"), "classes")
     posted = postings(classes)
     shared = posted.groupBy("entry").agg(F.min("member").alias("leader"), F.max("member").alias("_last")).where("leader < _last")
     posted = written(posted.join(shared.select("entry", "leader"), "entry"), "postings")
 
-    sets = written(shingle_sets(docs, posted.select("member").distinct(), length).dropDuplicates(["member"]), "sets")
     ties = posted.where("member <> leader").select(F.col("leader").alias("src"), F.col("member").alias("dst")).distinct()
-    links = written(confirmed(ties, sets, percent), "links")
-    groups = connected_components(sets.select(F.col("member").alias("node")), links)
+    links = written(confirmed(ties, classes, docs, length, percent), "links")
+    groups = connected_components(posted.select(F.col("member").alias("node")), links)
 
     # What is left: lists whose texts are in different groups. Texts outside a list's largest
     # group are compared with all of the list, so no pair of groups is missed.
@@ -192,7 +209,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
         "entry", F.col("member").alias("_member"), F.col("root").alias("_root"))
     rest = minor.join(placed, "entry").where("root <> _root").select(
         F.least("member", "_member").alias("src"), F.greatest("member", "_member").alias("dst")).distinct()
-    more = written(confirmed(rest.join(ties, ["src", "dst"], "left_anti"), sets, percent), "links")
+    more = written(confirmed(rest.join(ties, ["src", "dst"], "left_anti"), classes, docs, length, percent), "links")
     if not more.isEmpty():
         groups = connected_components(groups.select("node"), links.unionByName(more))
 
