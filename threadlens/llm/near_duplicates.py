@@ -9,13 +9,14 @@ similarity fails to reach ``MATCHES`` with a chance of about 1 in 20,000.
 
 Groups of copies are never expanded into all pairs. Texts with equal sets are one class.
 Then each posting list is tied to its first text, which joins a large group of near copies at
-once, and only pairs of texts that are still apart are compared one by one.
+once. Texts that share a list but are still apart are paired where their rarest shingles meet, so
+a passage that many texts share makes no pairs of them.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -80,23 +81,23 @@ def _counters(entries: np.ndarray) -> np.ndarray:
     return (scrambled(entries.astype(np.uint64)) % np.uint64(COUNTERS)).astype(np.int64)
 
 
-def posting_frequencies(classes: DataFrame) -> np.ndarray:
-    """How often signature entries occur, over all classes, in a table of fixed size.
+def frequencies(rows: DataFrame, numbers: Callable[[pa.RecordBatch], Iterable[np.ndarray]]) -> np.ndarray:
+    """How often the numbers that ``numbers`` finds in a batch occur over all rows, in a table of fixed size.
 
-    Entries that share a counter share its count. That only blurs which of them counts as
+    Numbers that share a counter share its count. That only blurs which of them counts as
     rarer; every task uses the same table, so the order is the same everywhere.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            if batch.num_rows:
-                total += np.bincount(_counters(_entries(batch.column("signature"))).ravel(), minlength=COUNTERS)
+            for part in numbers(batch):
+                np.add.at(total, _counters(part), 1)
         used = np.flatnonzero(total)
         for i in range(0, len(used), 50_000):
             yield pa.record_batch({"counter": used[i : i + 50_000], "n": total[used[i : i + 50_000]]})
 
-    counted = classes.select("signature").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+    counted = rows.mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
     table = np.zeros(COUNTERS, np.int64)
     found = counted.toArrow()  # at most COUNTERS rows
     table[found.column("counter").to_numpy()] = found.column("n").to_numpy()
@@ -105,7 +106,8 @@ def posting_frequencies(classes: DataFrame) -> np.ndarray:
 
 def postings(classes: DataFrame) -> DataFrame:
     """(entry, member) for the rarest entries of each class's signature."""
-    frequencies = classes.sparkSession.sparkContext.broadcast(posting_frequencies(classes))
+    counts = classes.sparkSession.sparkContext.broadcast(
+        frequencies(classes.select("signature"), lambda batch: [_entries(batch.column("signature")).ravel()]))
     kept = COORDINATES - MATCHES + 1
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +115,7 @@ def postings(classes: DataFrame) -> DataFrame:
             if batch.num_rows:
                 entries = _entries(batch.column("signature"))
                 counters = _counters(entries)
-                order = np.lexsort((entries, counters, frequencies.value[counters]))[:, :kept]
+                order = np.lexsort((entries, counters, counts.value[counters]))[:, :kept]
                 yield pa.record_batch({
                     "entry": np.take_along_axis(entries, order, 1).ravel(),
                     "member": np.repeat(batch.column("member").to_numpy(), kept)})
@@ -173,6 +175,52 @@ def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, length: int
     return both.select("src", "dst", "src_runs", "dst_runs").mapInArrow(confirm, "src long, dst long")
 
 
+def rare_runs(docs: DataFrame, members: DataFrame, length: int, percent: int) -> DataFrame:
+    """(entry, member, root, left, size): the rarest shingles of the texts in ``members`` (member, root).
+
+    Two similar sets share ``percent`` of the larger one at least, so the rarest shingle that they
+    share is among the rarest of each. ``left`` counts the set's shingles from this one on, in order
+    of rarity: all that two sets can share if this is the first.
+    """
+    wanted = docs.select("doc_id", "text").join(members.toDF("doc_id", "root"), "doc_id")
+    counts = docs.sparkSession.sparkContext.broadcast(frequencies(wanted.select("text"), lambda batch: _sets(batch, length)))
+
+    def rarest(runs: np.ndarray) -> np.ndarray:
+        counters = _counters(runs)
+        return runs[np.lexsort((runs, counters, counts.value[counters]))[: len(runs) * (100 - percent) // 100 + 1]]
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, 500):
+                part = batch.slice(i, 500)
+                sizes, kept = zip(*((len(runs), rarest(runs)) for runs in _sets(part, length)))
+                counts_kept = np.array([len(k) for k in kept])
+                place = np.arange(counts_kept.sum()) - np.repeat(np.cumsum(counts_kept) - counts_kept, counts_kept)
+                size = np.repeat(sizes, counts_kept)
+                yield pa.record_batch({
+                    "entry": np.concatenate(kept).view(np.int64),
+                    "member": np.repeat(part.column("doc_id").to_numpy(), counts_kept),
+                    "root": np.repeat(part.column("root").to_numpy(), counts_kept), "left": size - place, "size": size})
+
+    return wanted.mapInArrow(post, "entry long, member long, root long, left long, size long")
+
+
+def pairs_apart(runs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (src, dst) of texts in different groups that may be similar, from ``rare_runs``.
+
+    Texts outside a list's largest group are paired with all of the list, so no pair of groups is missed.
+    """
+    early = F.col("left") * (100 + percent) >= F.col("size") * (2 * percent)  # as the smaller of two sets must have it
+    mixed = runs.groupBy("entry").agg(F.min("root").alias("_a"), F.max("root").alias("_b"), F.bool_or(early).alias("_early"))
+    lists = written(runs.join(mixed.where("_a < _b AND _early").select("entry"), "entry").dropDuplicates(["entry", "member"]), "lists")
+    largest = lists.groupBy("entry", "root").count().groupBy("entry").agg(F.max(F.struct("count", "root")).alias("_most"))
+    minor = lists.join(largest, "entry").where("root <> _most.root").select(
+        "entry", *(F.col(c).alias(f"_{c}") for c in ("member", "root", "left", "size")))
+    enough = F.least("left", "_left") * (100 + percent) >= (F.col("size") + F.col("_size")) * percent
+    return minor.join(lists, "entry").where((F.col("root") != F.col("_root")) & enough).select(
+        F.least("member", "_member").alias("src"), F.greatest("member", "_member").alias("dst")).distinct()
+
+
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """Group texts that are linked, directly or through others, by similar shingle sets.
 
@@ -199,17 +247,13 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     links = written(confirmed(ties, classes, docs, length, percent), "links")
     groups = connected_components(posted.select(F.col("member").alias("node")), links)
 
-    # What is left: lists whose texts are in different groups. Texts outside a list's largest
-    # group are compared with all of the list, so no pair of groups is missed.
+    # What is left: lists whose texts are in different groups. A passage that many texts share fills long
+    # lists, so their texts are paired by their rarest shingles instead.
     placed = posted.select("entry", "member").join(groups.toDF("member", "root"), "member")
     mixed = placed.groupBy("entry").agg(F.min("root").alias("_a"), F.max("root").alias("_b")).where("_a < _b")
-    placed = written(placed.join(mixed.select("entry"), "entry"), "placed")
-    largest = placed.groupBy("entry", "root").count().groupBy("entry").agg(F.max(F.struct("count", "root")).alias("_most"))
-    minor = placed.join(largest, "entry").where("root <> _most.root").select(
-        "entry", F.col("member").alias("_member"), F.col("root").alias("_root"))
-    rest = minor.join(placed, "entry").where("root <> _root").select(
-        F.least("member", "_member").alias("src"), F.greatest("member", "_member").alias("dst")).distinct()
-    more = written(confirmed(rest.join(ties, ["src", "dst"], "left_anti"), classes, docs, length, percent), "links")
+    apart = written(placed.join(mixed.select("entry"), "entry").select("member", "root").distinct(), "apart")
+    runs = written(rare_runs(docs, apart, length, percent), "runs")
+    more = written(confirmed(pairs_apart(runs, percent), classes, docs, length, percent), "links")
     if not more.isEmpty():
         groups = connected_components(groups.select("node"), links.unionByName(more))
 
