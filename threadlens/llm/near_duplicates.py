@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from threadlens.llm.words import hashed_texts, scrambled, shingles
 from threadlens.operators.graph import connected_components
-from threadlens.session import written
+from threadlens.session import checked_broadcast, written
 
 COORDINATES = 64
 MATCHES = 38
@@ -151,7 +151,7 @@ def shingle_sets(docs: DataFrame, members: DataFrame, length: int) -> DataFrame:
                 yield pa.record_batch({"member": part.column("doc_id"),
                                        "runs": pa.array([x.tobytes() for x in _sets(part, length)], pa.binary())})
 
-    wanted = docs.select("doc_id", "text").join(members.toDF("doc_id").distinct(), "doc_id", "left_semi")
+    wanted = docs.select("doc_id", "text").join(checked_broadcast(members.toDF("doc_id").distinct()), "doc_id", "left_semi")
     return wanted.mapInArrow(read, "member long, runs binary").dropDuplicates(["member"])
 
 
@@ -182,8 +182,8 @@ def rare_runs(docs: DataFrame, members: DataFrame, length: int, percent: int) ->
     share is among the rarest of each. ``left`` counts the set's shingles from this one on, in order
     of rarity: all that two sets can share if this is the first.
     """
-    wanted = docs.select("doc_id", "text").join(members.toDF("doc_id", "root"), "doc_id")
-    counts = docs.sparkSession.sparkContext.broadcast(frequencies(wanted.select("text"), lambda batch: _sets(batch, length)))
+    wanted = docs.select("doc_id", "text").join(checked_broadcast(members.toDF("doc_id", "root")), "doc_id")
+    counts = docs.sparkSession.sparkContext.broadcast(frequencies(docs.select("text"), lambda batch: _sets(batch, length)))
 
     def rarest(runs: np.ndarray) -> np.ndarray:
         counters = _counters(runs)
