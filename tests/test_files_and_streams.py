@@ -112,3 +112,15 @@ def test_page_streams_equal_batch_jobs(spark, data_dir, stop):
                                         communities, lemma_lines, lexicon_lines, stop, fresh())
     want = page_report(pages, communities, lemma_lines, lexicon_lines, stop)
     assert sorted(report.collect()) == sorted(want.collect())
+
+
+def test_rerun_without_rows_empties_its_date_only(spark, tmp_path):
+    first, second = dt.date(2024, 5, 1), dt.date(2024, 5, 2)
+    schema = "run_date date, link string, result_score_double double"
+    rows = spark.createDataFrame([(first, "a", 1.0), (second, "b", 2.0)], schema)
+    write_report(rows, str(tmp_path), [first, second])
+    table = write_report(rows.where("link = 'b'"), str(tmp_path), [first])
+    assert [tuple(r) for r in table.select("run_date", "link").collect()] == [(second, "b")]
+    assert [r.link for r in read_dated_reports(spark, str(tmp_path / "results")).collect()] == ["b"]
+    again = write_report(rows, str(tmp_path), [first])
+    assert sorted(r.link for r in again.collect()) == ["a", "b"]

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions.scalar import stamp_to_date
+from threadlens.session import list_paths
 
 # Options for staging and report CSVs. Quotes are doubled inside quoted fields and edge
 # spaces are kept. NULL is written as \N and '' as "", so the two stay distinct; the one
@@ -45,12 +46,18 @@ def write_partitioned(df: DataFrame, path: str, dates: list[dt.date] | None = No
                       fmt: str = "parquet") -> DataFrame:
     """Write ``df`` as a table partitioned by run_date, replacing only the partitions written.
 
+    With ``dates``, each of these is replaced: one without rows in ``df`` is empty afterwards.
     Returns the table read back, so later steps start from the stored rows.
     """
     spark = df.sparkSession
+    folders = [os.path.join(path, f"run_date={day}") for day in dates or []]
+    before = {folder: list_paths(spark, os.path.join(folder, "*")) for folder in folders}
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     out = df if dates is None else df.where(F.col("run_date").isin(dates))
     out.write.mode("overwrite").partitionBy("run_date").format(fmt).save(path)
+    for folder, files in before.items():
+        if files and list_paths(spark, os.path.join(folder, "*")) == files:  # Spark keeps partitions that get no rows
+            spark.createDataFrame([], df.drop("run_date").schema).write.mode("overwrite").format(fmt).save(folder)
     return spark.read.schema(df.schema).format(fmt).load(path)
 
 
