@@ -69,6 +69,19 @@ def test_daily_run_rerun_touches_only_its_day(spark, tables):
     assert os.path.isdir(os.path.join(root, "22_04_24_forum_links.csv"))
 
 
+def test_range_of_days_gives_each_day_its_own_run(spark, tables):
+    stop = stop_words(spark)
+    args = (tables["crawl_pages"], tables["communities"], tables["lemma_lines"], tables["lexicon_lines"], stop)
+    days = daily.page_dates(tables["crawl_pages"])[-2:]
+    root = tempfile.mkdtemp()
+    ranged = sorted(daily.daily_run_range(*args, root, start_date=days[0]).collect())
+    single = tempfile.mkdtemp()
+    assert ranged == sorted(r for d in days for r in daily.daily_run(*args, single, run_date=d).collect())
+    reports = sorted(os.listdir(os.path.join(root, "results")))
+    assert reports == sorted(f"{d:%d_%m_%y}_results_forum" for d in days)
+    assert [r for r in ranged if r.run_date == days[1]] == sorted(daily.daily_run(*args, root).collect())
+
+
 def test_report_rows_equal_the_stored_backfill(spark, tables):
     stop = stop_words(spark)
     stored = sorted(run_backfill(tables, stop, tempfile.mkdtemp()).collect())

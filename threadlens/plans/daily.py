@@ -19,8 +19,6 @@ from threadlens.sources.comment_trees import validate_comment_lines
 from threadlens.sources.dictionaries import parse_lemma_dictionary, parse_lexicon
 from threadlens.sources.files import stamp, write_partitioned, write_report
 
-DEFAULT_RUN_DATE = dt.date(2024, 5, 6)
-
 
 def page_posts(pages: DataFrame, communities: DataFrame) -> DataFrame:
     """Harvested threads as posts: comments joined with one space ('' for none)."""
@@ -36,23 +34,41 @@ def page_report(pages: DataFrame, communities: DataFrame, lemma_lines: DataFrame
 
 
 def daily_run(pages: DataFrame, communities: DataFrame, lemma_lines: DataFrame, lexicon_lines: DataFrame,
-              stop: list[str], root: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Run one day: harvest its threads, write its comment tree and link matrix, score its
-    posts and write its report folder, replacing any earlier run of that date only.
+              stop: list[str], root: str, run_date: dt.date | None = None) -> DataFrame:
+    """Run one day, by default the latest in ``pages``: harvest its threads, write its comment tree
+    and link matrix, score its posts and write its report folder, replacing any earlier run of
+    that date only.
 
     Late fetches count for the run date they carry. Returns the stored report rows.
     """
-    day_pages = pages.where(F.col("run_date") == F.lit(run_date))
-    threads = write_partitioned(harvest.harvest_threads(day_pages, communities),
-                                os.path.join(root, "threads"), [run_date])
-    threads = threads.where(F.col("run_date") == F.lit(run_date))
-    harvest.write_comment_tree(threads, communities, root, [run_date])
-    harvest.write_link_matrix(day_pages, communities, root, [run_date])
+    run_date = run_date or pages.agg(F.max("run_date")).first()[0]
+    return _run_days(pages, communities, lemma_lines, lexicon_lines, stop, root, [run_date] if run_date else [])
+
+
+def daily_run_range(pages: DataFrame, communities: DataFrame, lemma_lines: DataFrame, lexicon_lines: DataFrame,
+                    stop: list[str], root: str, start_date: dt.date | None = None,
+                    end_date: dt.date | None = None) -> DataFrame:
+    """``daily_run`` for every date from ``start_date`` to ``end_date`` that has pages, in one pass.
+
+    Both ends are included; by default they are the first and last date in ``pages``. Each date
+    gets its own files and report, an empty one too. Other dates keep theirs.
+    """
+    days = [d for d in page_dates(pages) if (start_date or d) <= d <= (end_date or d)]
+    return _run_days(pages, communities, lemma_lines, lexicon_lines, stop, root, days)
+
+
+def _run_days(pages: DataFrame, communities: DataFrame, lemma_lines: DataFrame, lexicon_lines: DataFrame,
+              stop: list[str], root: str, days: list[dt.date]) -> DataFrame:
+    chosen = F.col("run_date").isin(days)
+    day_pages = pages.where(chosen)
+    threads = write_partitioned(harvest.harvest_threads(day_pages, communities), os.path.join(root, "threads"), days)
+    threads = threads.where(chosen)
+    harvest.write_comment_tree(threads, communities, root, days)
+    harvest.write_link_matrix(day_pages, communities, root, days)
     scored = keyword_sentiment(keyword_extraction(concat_comments(threads), stop),
                                parse_lemma_dictionary(lemma_lines), parse_lexicon(lexicon_lines))
-    report = project_report(positive_only(scored))
-    table = write_report(report, root, [run_date])
-    return table.where(F.col("run_date") == F.lit(run_date)).select(*REPORT_COLUMNS)
+    table = write_report(project_report(positive_only(scored)), root, days)
+    return table.where(chosen).select(*REPORT_COLUMNS)
 
 
 def tree_dates(comment_lines: DataFrame) -> list[dt.date]:

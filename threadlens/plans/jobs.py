@@ -313,13 +313,21 @@ def _dicts(spark: SparkSession, folder: str):
 
 
 def daily_run_job(spark: SparkSession, folder: str) -> DataFrame:
-    """One stored-page run date (2024-05-06 by default): files and report of that day."""
+    """The latest stored-page run date: files and report of that day."""
     _start(spark)
     lemma_lines, lexicon_lines = _dicts(spark, folder)
     return daily.daily_run(_pages(spark, folder), _communities(spark, folder), lemma_lines, lexicon_lines,
                            _stop_words(spark), run_folder(spark, "daily_run"))
 
 
+def daily_run_range_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored-page run date: files and report of each day."""
+    _start(spark)
+    lemma_lines, lexicon_lines = _dicts(spark, folder)
+    return daily.daily_run_range(_pages(spark, folder), _communities(spark, folder), lemma_lines, lexicon_lines,
+                                 _stop_words(spark), run_folder(spark, "daily_run_range"))
+
+
 def _backfill(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     lemma_lines, lexicon_lines = _dicts(spark, folder)
     return daily.backfill_reports(read_table(spark, folder, "comment_trees"), _pages(spark, folder),
