@@ -1,5 +1,7 @@
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from threadlens.llm.sharding import cut_runs, shard_texts
 
 
@@ -39,5 +41,17 @@ def test_equal_texts_share_a_shard_and_slots_have_no_gaps(spark, pick, prose):
     assert max(size.values()) < 1.05 * sum(size.values()) / 16
 
 
+def test_large_groups_leave_no_shard_empty(spark, pick, prose):
+    texts = [prose(pick.randrange(1, 60)) for _ in range(3000)]
+    rest = sum(len(t) + 1 for t in texts)
+    for shares in ([1 / 3], [1 / 8], [0.05] * 6):
+        groups = [f"{i} " + "x" * 998 for i, share in enumerate(shares) for _ in range(int(rest * share / (1 - sum(shares)) / 1001))]
+        docs = spark.createDataFrame(list(enumerate(texts + groups)), "doc_id long, text string")
+        size = {r.shard: r.bytes for r in shard_texts(docs, 16).groupBy("shard").agg(F.sum(F.length("text") + 1).alias("bytes")).collect()}
+        assert set(size) == set(range(16))
+        others = sorted(size.values())[: 15 if shares[0] > 1 / 16 else 16]
+        assert others[-1] < 1.05 * others[0]
+
+
 def test_empty_table(spark):
     assert shard_texts(spark.createDataFrame([], "doc_id long, text string")).columns == ["doc_id", "text", "shard", "slot"]
