@@ -21,6 +21,18 @@ def test_trees_accept_personal_numbers_and_leave_others():
     assert further_spans("the years from 1990-1995 and 12.50", [], model) == []
 
 
+def test_common_forms_are_found_whole():
+    model = boosted(*training_spans())
+    for kind, lead, forms in (
+        ("phone", "call ", ["5551234567", "07700 900123", "030 1234567", "(555)123-4567", "0049 170 1234567"]),
+        ("email", "contact ", ["jane.roe AT example DOT com", "jane(at)example(dot)co(dot)uk"]),
+    ):
+        for form in forms:
+            text = f"please {lead}{form} today"
+            assert [(k, text[s:e]) for k, s, e in further_spans(text, [], model)] == [(kind, form)]
+    assert further_spans("see order 5551234567 today", [], model) == []
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 1), (None, "", 1), (2, "write to me@host.example.org", 1)], "doc_id long, text string, base int")
     rows = {r.doc_id: r for r in personal_spans(docs).collect()}

@@ -25,8 +25,11 @@ IP = re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 GENERATORS = {
-    "email": re.compile(r"[\w.+-]{2,40}\x20?(?:\(at\)|\[at\]|\x20at\x20)\x20?[\w-]{2,40}\x20?(?:\(dot\)|\[dot\]|\x20dot\x20)\x20?[A-Za-z]{2,10}\b"),
-    "phone": re.compile(r"(?<![\w+.-])\(?[0-9]{2,5}\)?(?:[\x20./-]{1,2}[0-9]{2,5}){1,4}(?![\w-])"),
+    "email": re.compile(
+        r"(?i)(?<![\w.+-])[\w.+-]{1,64}\x20?(?:\(at\)|\[at\]|\x20at\x20)\x20?[\w-]{1,63}"
+        r"(?:\x20?(?:\(dot\)|\[dot\]|\x20dot\x20)\x20?[\w-]{1,63})*\x20?(?:\(dot\)|\[dot\]|\x20dot\x20)\x20?[a-z]{2,10}\b"),
+    "phone": re.compile(  # 7 to 15 digits however they are grouped, or fewer in groups
+        r"(?<![\w+.-])\(?(?:[0-9](?:[\x20()./-]{0,3}[0-9]){6,14}|[0-9]{2,5}\)?(?:[\x20./-]{1,2}[0-9]{2,5}){1,2})(?![\w-])"),
     "person": re.compile(r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),
     "account": re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[A-Z0-9]{1,3})?\b"),
 }
@@ -72,8 +75,10 @@ def training_spans(examples: int = 3000, seed: int = 3) -> tuple[np.ndarray, np.
     number = lambda n: "".join(pick.choice("0123456789") for _ in range(n))
     name = lambda: "".join(pick.choice("abcdefghilmnorstu") for _ in range(pick.randrange(3, 9)))
     personal = {
-        "email": lambda: pick.choice(["{}.{}(at){}(dot)com", "{}{} [at] {} [dot] org", "{}.{} at {} dot net"]).format(name(), name(), name()),
-        "phone": lambda: pick.choice(["({}) {}-{}", "{}-{}-{}", "{}.{}.{}", "{} {} {}"]).format(number(3), number(3), number(4)),
+        "email": lambda: pick.choice(["{}.{}(at){}(dot)com", "{}{} [at] {} [dot] org", "{}.{} at {} dot net", "{}.{} AT {} DOT com", "{}{}(at){}(dot)co(dot)uk"]).format(name(), name(), name()),
+        "phone": lambda: pick.choice([
+            "({0}) {1}-{2}", "{0}-{1}-{2}", "{0}.{1}.{2}", "{0} {1} {2}", "({0}){1}-{2}", "{0}{1}{2}", "0{2} {0}{1}", "0{0} {1}{2}", "00{3} {0} {1}{2}",
+        ]).format(number(3), number(3), number(4), number(2)),
         "person": lambda: f"{number(3)}-{number(2)}-{number(4)}",
         "account": lambda: f"{pick.choice(['DE', 'FR', 'ES'])}{number(2)} {number(4)} {number(4)} {number(4)} {number(4)} {number(2)}",
     }
@@ -82,6 +87,7 @@ def training_spans(examples: int = 3000, seed: int = 3) -> tuple[np.ndarray, np.
         lambda: f"{number(2)}.{number(2)}", lambda: f"{number(3)} {number(3)}", lambda: f"{pick.randrange(1900, 2100)}-{pick.randrange(1900, 2100)}",
         lambda: f"{number(3)}-{number(2)}-{number(5)}", lambda: f"{number(2)} {number(2)} {number(2)} {number(2)}", lambda: f"{number(4)}-{number(4)}",
         lambda: f"{number(3)}-{number(3)}-{number(4)}", lambda: f"meet {name()} at {name()} dot {name()}",
+        lambda: number(pick.randrange(7, 16)), lambda: f"{number(5)} {number(6)}", lambda: f"0{number(2)} {number(7)}", lambda: f"00{number(2)} {number(3)} {number(7)}",
     ]
     rows, labels = [], []
     while len(rows) < examples:
