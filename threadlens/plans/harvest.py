@@ -149,7 +149,7 @@ def link_matrix_lines(cells: DataFrame, communities: DataFrame, days: list) -> D
     links = F.coalesce(F.col("links"), F.array().cast("array<string>"))
     padded = F.concat(links, F.array_repeat(F.lit(""), F.col("n") - F.size(links)))
     line = F.concat(_csv_cell(F.col("community")),
-                    F.when(F.col("n") > 0, F.concat(F.lit(","), F.concat_ws(",", F.transform(padded, _csv_cell))))
+                    F.when(F.col("n") > 0, F.concat(F.lit(","), F.concat_ws(",", F.transform(padded, lambda link: F.coalesce(_csv_cell(link), F.lit(""))))))
                     .otherwise(F.lit("")))
     body = rows.select("run_date", (F.col("seed_pos") + 1).cast("double").alias("line_order"), line.alias("line"))
     header = width.select(

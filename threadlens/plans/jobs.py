@@ -275,7 +275,7 @@ def harvest_threads_job(spark: SparkSession, folder: str) -> DataFrame:
     pages, communities = _pages(spark, folder), _communities(spark, folder)
     out = run_folder(spark, "harvest_threads")
     threads = files.write_partitioned(harvest.harvest_threads(pages, communities), os.path.join(out, "threads"))
-    days = files.run_dates(threads)
+    days = files.run_dates(pages)
     harvest.write_comment_tree(threads, communities, out, days)
     harvest.write_link_matrix(pages, communities, out, days)
     harvest.total_comments(threads).write.mode("overwrite").parquet(os.path.join(out, "total_comments"))
