@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.llm import decontamination, near_duplicates, personal_data, quality_rules, secrets, sharding, source_mixing, token_counts, toxicity
-from threadlens.session import read_table
+from threadlens.llm import (decontamination, near_duplicates, personal_data, quality_rules, quality_scores, secrets, sharding,
+                            source_mixing, token_counts, toxicity, vector_codes)
+from threadlens.session import read_table, written
 
 
 def quality_rules_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,3 +83,18 @@ def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
     counts = [_of_kind(kind) for kind in personal_data.KINDS]
     return rows.select("doc_id", *counts, F.sha2(secrets.span_list(F.col("base")), 256).alias("base_sha256"),
                        secrets.span_list(F.col("spans")).alias("spans"))
+
+
+def quality_score_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, by a model that never saw the labels of the held-out third."""
+    statistics = written(quality_scores.text_statistics(read_table(spark, folder, "documents")), "text_statistics")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label")).where(~held_out)
+    scores = quality_scores.quality_scores(statistics, quality_scores.fitted_discriminant(statistics.join(labels, "doc_id")))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def vector_code_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A 16-part code for every vector, with its error and that of all vectors with its label."""
+    return vector_codes.compressed_vectors(read_table(spark, folder, "embeddings")).select(
+        "vec_id", "code", "error", "label_error", "codebooks_sha256")
