@@ -1,4 +1,4 @@
-"""Small building blocks for array expressions and for numbering rows without one large window."""
+"""Small building blocks for array expressions, for numbering rows without one large window, and for samples."""
 
 from __future__ import annotations
 
@@ -29,3 +29,13 @@ def running_start(rows: DataFrame, group: list[str], order: list[str], size: Col
     return (rows.withColumn("_own", F.coalesce(F.sum("_add").over(within), F.lit(0)))
             .join(cells, [*group, "_cell"]).withColumn(out, F.col("_before") + F.col("_own"))
             .drop("_cell", "_add", "_before", "_own"))
+
+
+def sampled_texts(docs: DataFrame, ids: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` rows of ``docs`` whose doc_id is in ``ids``, with the columns of both, in one fixed order.
+
+    They are chosen by a hash of doc_id. The ids are chosen first, so only the chosen texts ever move.
+    """
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    chosen = ids.orderBy(*order).limit(most).distinct()
+    return docs.join(F.broadcast(chosen), "doc_id").orderBy(*order, F.xxhash64("text")).limit(most)

@@ -49,7 +49,7 @@ def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labels = read_table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label")).where(~held_out)
-    scores = toxicity.toxicity_scores(docs, toxicity.trained_weights(docs.join(labels, "doc_id")))
+    scores = toxicity.toxicity_scores(docs, toxicity.trained_weights(docs, labels))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.llm.expressions import bound
+from threadlens.llm.expressions import bound, sampled_texts
 from threadlens.llm.words import WORD
 
 ASSIGN = r"""((?i)password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -73,7 +73,7 @@ def labelled_samples(spark: SparkSession, docs: DataFrame, texts: int = 1000) ->
     keys = spark.range(20_000).select(F.explode(F.array(
         F.substring(digest, 1, 32), F.regexp_replace(F.base64(F.unhex(digest)), "=", ""),
         F.substring(F.upper(F.regexp_replace(F.base64(F.unhex(digest)), "[^A-Za-z0-9]", "")), 1, 24))).alias("token"), F.lit(True).alias("random"))
-    words = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts).select(
+    words = sampled_texts(docs.select("doc_id", "text"), docs.select("doc_id"), texts).select(
         F.filter(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), F.lit(0)), lambda w: w.rlike("^[A-Za-z]{3,}$")).alias("w"))
     joined = F.transform("w", lambda w, i: F.concat(
         F.when(i % 4 == 3, F.upper(w)).otherwise(w), F.element_at(F.array(F.lit("_"), F.lit("-"), F.lit(""), F.lit("/")), (i % 4 + 1).cast("int")),

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.llm.expressions import sampled_texts
 from threadlens.llm.words import hashed_texts, scrambled
 
 SLOTS = 1 << 20
@@ -55,12 +56,13 @@ def fit(examples: list[tuple[np.ndarray, int]]) -> tuple[np.ndarray, np.ndarray,
     return used, every[used], float(every[SLOTS])
 
 
-def trained_weights(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> tuple[np.ndarray, np.ndarray, float]:
-    """Fit a model on (doc_id, text, label), at most ``max_examples`` of them, chosen by a hash of doc_id.
+def trained_weights(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> tuple[np.ndarray, np.ndarray, float]:
+    """Fit a model on the texts of ``docs`` that ``labels`` (doc_id, label) marks, at most ``max_examples`` of them.
 
-    Rows without a label are left out. With none left, every text scores 0.5.
+    They are chosen by a hash of doc_id. Rows without a label are left out. With none left, every text scores 0.5.
     """
-    chosen = labelled.where("label IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    labelled = docs.select("doc_id").join(labels.where("label IS NOT NULL").select("doc_id", "label"), "doc_id")
+    chosen = sampled_texts(docs.select("doc_id", "text"), labelled, max_examples)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples = [(np.unique(text_slots(words)).astype(np.int32), label) for batch in batches
