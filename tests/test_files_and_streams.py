@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from threadlens.sources.files import read_dated_reports, read_post_csv, write_post_csv, write_report
 from threadlens.streaming.jobs import PAGE_SCHEMA, file_stream, fetch_counts, streaming_fetch_counts
 from threadlens.streaming.jobs import LINE_SCHEMA, streaming_tree_ingest
-from threadlens.sources.comment_trees import parse_comment_trees
+from threadlens.sources.comment_trees import parse_comment_trees, validate_comment_lines
 
 D1, D2 = dt.date(2024, 4, 8), dt.date(2024, 4, 9)
 
@@ -86,7 +86,8 @@ def test_tree_ingest_later_line_wins_in_any_order(spark, sf001):
     posts, quarantine = streaming_tree_ingest(stream, fresh())
     want = parse_comment_trees(lines).select("run_date", "community", "link", "comments", "line_no")
     assert sorted(posts.collect()) == sorted(want.collect())
-    assert quarantine.count() >= 0
+    rejected = validate_comment_lines(lines).where("reason IS NOT NULL").select("line_no", "reason").distinct()
+    assert sorted(quarantine.select("line_no", "reason").collect()) == sorted(rejected.collect())
 
 
 def test_page_streams_equal_batch_jobs(spark, data_dir, stop):

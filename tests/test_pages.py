@@ -105,3 +105,20 @@ def test_menu_item_without_a_link_and_text_edge_cases(spark):
     text = "caf&eacute; gr<script>x</script>eat &amp;eacute; I <3 you &bogus; <b>&lt;i&gt;</b>"
     got = spark.createDataFrame([(text,)], "t string").select(visible_text(without_non_text(F.col("t")))).first()[0]
     assert got == "café great &eacute; I <3 you &bogus; <i>"
+
+
+def test_menus_end_with_their_own_element(spark):
+    # Made-up markup: a div inside the menu closes before the fifth item, and another list follows the menu.
+    each = [f'<li><div class="i"><a href="/{i}">{i}</a></div></li>' for i in range(1, 6)]
+    items = "".join(each)
+    pages = [f'<div id="header-bottom-left"><ul>{items}</ul></div>',
+             f'<div><ul id="header-bottom-left"><li><div/></li>{each[0]}</ul></div><ul>{items}</ul>',
+             f'<div id="header-bottom-left"><ul><li>1</li></ul></div><ul>{items}</ul>']
+    got = nth_menu_link(spark.createDataFrame(list(enumerate(pages)), "page_id int, html string").coalesce(1)).collect()
+    assert [r.top_href for r in got] == ["/5", None, None]
+
+
+def test_references_are_decoded_once(spark):
+    texts = ["&AMP; &amp;", "&#38;amp; &amp;lt; &#x26;#38;", "&nosuch; & &;", "&#128512;&#xD800;&NotEqualTilde;", None]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").coalesce(1).select(visible_text(F.col("t"))).collect()
+    assert [r[0] for r in got] == ["& &", "&amp; &lt; &#38;", "&nosuch; & &;", "😀�≂̸", None]

@@ -3,31 +3,22 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Common named character references, written as (name, character). They are replaced
-# directly; all others of the HTML standard are looked up. "amp" is decoded last so that an escaped reference such as "&amp;lt;" becomes "&lt;" and stops.
-NAMED_ENTITIES = [
-    ("lt", "<"), ("gt", ">"), ("quot", '"'), ("apos", "'"), ("nbsp", " "),
-    ("copy", "©"), ("reg", "®"), ("trade", "™"), ("middot", "·"),
-    ("hellip", "…"), ("mdash", "—"), ("ndash", "–"), ("lsquo", "‘"),
-    ("rsquo", "’"), ("sbquo", "‚"), ("ldquo", "“"), ("rdquo", "”"),
-    ("bdquo", "„"), ("laquo", "«"), ("raquo", "»"), ("bull", "•"),
-    ("deg", "°"), ("euro", "€"), ("pound", "£"), ("cent", "¢"),
-    ("yen", "¥"), ("sect", "§"), ("para", "¶"), ("times", "×"),
-    ("divide", "÷"), ("plusmn", "±"), ("frac12", "½"), ("frac14", "¼"),
-    ("frac34", "¾"), ("iexcl", "¡"), ("iquest", "¿"), ("shy", "­"),
-    ("ensp", " "), ("emsp", " "), ("thinsp", " "), ("zwj", "‍"),
-    ("zwnj", "‌"), ("dagger", "†"), ("prime", "′"), ("larr", "←"),
-    ("rarr", "→"), ("uarr", "↑"), ("darr", "↓"), ("hearts", "♥"),
-]
-
-OTHER_ENTITY = r"&(?!amp;)[A-Za-z][A-Za-z0-9]*;"
-OTHER_NAMES = json.dumps({f"&{name}": char for name, char in html5.items() if name.endswith(";") and name.lower() != "amp;"})
-NUMERIC_ENTITY = r"&#(?:[0-9]{1,7}|[xX][0-9a-fA-F]{1,6});"
+# A character reference: named, decimal or hexadecimal.
+REFERENCE = r"&(?:[A-Za-z][A-Za-z0-9]*|#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6});"
+# Every named reference of the HTML standard. The usual ones come first, because lookups read in order.
+USUAL_NAMES = ["amp;", "quot;", "lt;", "gt;", "nbsp;", "middot;", "apos;"]
+NAMES = json.dumps({f"&{name}": html5[name] for name in [*USUAL_NAMES, *html5] if name.endswith(";")})
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def _hex_byte(x: Column) -> Column:
@@ -56,20 +47,19 @@ def _numeric_entity_value(ref: Column) -> Column:
 
 
 def decode_entities(text: Column) -> Column:
-    """Decode named and numeric character references in ``text``; unknown names stay."""
-    out = text
-    for name, char in NAMED_ENTITIES:
-        out = F.replace(out, F.lit(f"&{name};"), F.lit(char))
-    names = F.from_json(F.lit(OTHER_NAMES), "map<string,string>")
-    others = F.aggregate(F.array_distinct(F.regexp_extract_all(out, F.lit(OTHER_ENTITY), 0)), out,
-                         lambda acc, ref: F.replace(acc, ref, F.coalesce(F.element_at(names, ref), ref)))
-    out = F.when(out.rlike(OTHER_ENTITY), others).otherwise(out)
-    out = F.aggregate(
-        F.regexp_extract_all(out, F.lit(NUMERIC_ENTITY), 0),
-        out,
-        lambda acc, ref: F.replace(acc, ref, code_point_to_char(_numeric_entity_value(ref))),
-    )
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
+    """Decode every named and numeric character reference once, from left to right; unknown names stay."""
+    names = F.from_json(F.lit(NAMES), "map<string,string>")
+
+    def character(ref: Column) -> Column:
+        return (F.when(ref.startswith("&#"), code_point_to_char(_numeric_entity_value(ref)))
+                .otherwise(F.coalesce(F.element_at(names, ref), ref)))
+
+    def decoded(whole: Column) -> Column:
+        parts = F.zip_with(F.split(whole, REFERENCE, -1), F.regexp_extract_all(whole, F.lit(REFERENCE), 0),
+                           lambda before, ref: F.concat(before, F.when(ref.isNull(), "").otherwise(character(ref))))
+        return F.when(whole.contains("&"), F.array_join(parts, "")).otherwise(whole)
+
+    return once(text, decoded)
 
 
 def trim_space(text: Column) -> Column:

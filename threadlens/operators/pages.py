@@ -1,25 +1,23 @@
 """Pattern extraction from stored page markup: menu links, post anchors and comments.
 
 These operators read markup as crawled, including unclosed ``<p>`` and ``<b>``, ``</p>``
-inside scripts and pages cut short. They are pattern extraction, not a full HTML parser:
+inside scripts and pages cut short. They are pattern extraction, not a full HTML parser.
 
-- scripts, styles and markup comments are removed first, so their content is never text;
-- nesting is tracked with a running sum over ``<div>`` open and close tags, computed as a
-  window over the page's tag and text pieces, keyed by the fetch so that it runs on the
-  partitioning of ``usable_fetches`` without another shuffle.
+Each is a column expression over one page's markup, so pages are read where they lie and only
+what was found moves on. Scripts, styles and markup comments are removed first, so their content
+is never text. Nesting is followed by counting ``<div>`` tags from the start of an element.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.functions.html import attribute, decode_entities, has_class, trim_space, visible_text
-from threadlens.sources.crawl import FETCH_KEY
+from threadlens.functions.html import attribute, has_class, once, visible_text
 
 NON_TEXT = r"(?is)<script\b[^>]*>.*?(?:</script\s*>|\z)|<style\b[^>]*>.*?(?:</style\s*>|\z)|<!--.*?(?:-->|\z)"
-# One piece per start or end tag, text run, or stray '<'.
-PIECE = r"<[a-zA-Z/!][^>]*>|[^<]+|<"
+# A tag that opens or closes a p or div, with everything up to the next one.
+BLOCK = r"(?i)</?(?:p|div)\b[^>]*>[^<]*+(?:<(?!/?(?:p|div)\b[^>]*>)[^<]*+)*+"
 ANCHOR = r"(?is)<a\b[^>]*>.*?(?:</a\s*>|\z)"
 START_TAG = r"(?is)^<a\b[^>]*>"
 
@@ -44,151 +42,112 @@ def from_element(html: Column, tag: str, attr: str, value: str) -> Column:
     return F.regexp_extract(html, "(" + element_start(tag, attr, value) + ".*)", 1)
 
 
+def _div_step(piece: Column) -> Column:
+    """What a piece that starts with a tag adds to the nesting of divs: 1, -1 or 0."""
+    return (F.when(piece.rlike(r"(?i)^<div\b[^>]*(?<!/)>"), 1)
+            .when(piece.rlike(r"(?i)^</div\b"), -1).otherwise(0))
+
+
+def first_element(html: Column, tag: str, attr: str, value: str) -> Column:
+    """The content of the first matching element, up to the end tag that closes it.
+
+    An element other than a div ends at the latest where the div around it does.
+    """
+    start = element_start(tag, attr, value)
+    pieces = F.split(F.regexp_replace(from_element(html, tag, attr, value), "^" + start, ""), r"(?i)(?=</?div\b[^>]*>)")
+    first = F.struct(F.lit(1).alias("depth"), F.lit(0).alias("size"))
+
+    def follow(seen: Column, piece: Column) -> Column:
+        depth = seen["depth"] + _div_step(piece)
+        size = F.when(depth > 0, seen["size"] + 1).otherwise(seen["size"])
+        return F.when(seen["depth"] == 0, seen).otherwise(F.struct(depth.alias("depth"), size.alias("size")))
+
+    return once(pieces, lambda all_: F.array_join(F.slice(all_, F.lit(1), F.aggregate(all_, first, follow)["size"]), ""))
+
+
 # Menu ---------------------------------------------------------------------------------------
 
-def nth_menu_link(fetches: DataFrame, container_id: str = "header-bottom-left", n: int = 5) -> DataFrame:
-    """Add ``top_href``: the href, as written, of the first ``<a>`` in the ``n``-th list item
-    (1-based) of the element with id ``container_id``; NULL when there are fewer items or the
-    item has no ``<a>``."""
-    html = without_non_text(F.col("html"))
-    menu = from_element(html, "[a-z0-9]+", "id", container_id)
-    menu = F.regexp_extract(menu, r"(?is)^.*?(?:</div\s*>|\z)", 0)
-    items = F.split(menu, r"(?i)<li\b")
+def menu_link(html: Column, container_id: str = "header-bottom-left", n: int = 5) -> Column:
+    """The href, as written, of the first ``<a>`` in the ``n``-th list item (1-based) of the element with id
+    ``container_id``; NULL when there are fewer items or the item has no ``<a>``."""
+    items = F.split(first_element(without_non_text(html), "[a-z0-9]+", "id", container_id), r"(?i)<li\b")
     item = F.regexp_extract(F.get(items, n), r"(?is)^.*?(?=</li\s*>|</ul\s*>|\z)", 0)
-    first_a = F.nullif(F.regexp_extract(item, r"(?is)<a\b[^>]*>", 0), F.lit(""))
-    return fetches.withColumn("top_href", attribute(first_a, "href"))
+    return attribute(F.nullif(F.regexp_extract(item, r"(?is)<a\b[^>]*>", 0), F.lit("")), "href")
+
+
+def nth_menu_link(fetches: DataFrame, container_id: str = "header-bottom-left", n: int = 5) -> DataFrame:
+    """Replace ``html`` by ``top_href``, the ``menu_link`` of each fetch."""
+    return fetches.withColumn("top_href", menu_link(F.col("html"), container_id, n)).drop("html")
 
 
 # Anchors ------------------------------------------------------------------------------------
 
-def extract_links(fetches: DataFrame, css_class: str = "bylink") -> DataFrame:
-    """One row per anchor whose class list holds ``css_class`` exactly, in markup order.
+def page_links(html: Column, css_class: str = "bylink") -> Column:
+    """Array of the anchors whose class list holds ``css_class`` exactly, in markup order: ``href`` as
+    written and ``anchor_text`` (visible text)."""
+    anchors = F.regexp_extract_all(without_non_text(html), F.lit(ANCHOR), 0)
 
-    Adds ``link_pos`` (0-based among matching anchors), ``href`` as written and
-    ``anchor_text`` (visible text). Other columns of ``fetches`` except html are kept.
-    """
-    anchors = F.regexp_extract_all(without_non_text(F.col("html")), F.lit(ANCHOR), 0)
-    matching = F.filter(anchors, lambda a: has_class(F.regexp_extract(a, START_TAG, 0), css_class))
-    keep = [c for c in fetches.columns if c != "html"]
-    exploded = fetches.select(*keep, F.posexplode(matching).alias("link_pos", "anchor"))
-    start = F.regexp_extract(F.col("anchor"), START_TAG, 0)
-    inner = F.regexp_replace(F.col("anchor").substr(F.length(start) + 1, F.lit(1 << 30)), r"(?is)</a\s*>$", "")
-    return exploded.select(
-        *keep, "link_pos", attribute(start, "href").alias("href"), visible_text(inner).alias("anchor_text")
-    )
+    def link(anchor: Column) -> Column:
+        start = F.regexp_extract(anchor, START_TAG, 0)
+        inner = F.regexp_replace(F.regexp_replace(anchor, START_TAG, ""), r"(?is)</a\s*>$", "")
+        return F.struct(attribute(start, "href").alias("href"), visible_text(inner).alias("anchor_text"))
 
+    return F.transform(F.filter(anchors, lambda a: has_class(F.regexp_extract(a, START_TAG, 0), css_class)), link)
 
-# Comments -----------------------------------------------------------------------------------
 
-def _tag_name(piece: Column) -> Column:
-    return F.lower(F.regexp_extract(piece, r"^<\s*/?\s*([A-Za-z][A-Za-z0-9]*)", 1))
+def link_rows(fetches: DataFrame, links: str = "links") -> DataFrame:
+    """One row per link of each fetch: its other columns, ``link_pos`` (0-based), ``href`` and ``anchor_text``."""
+    keep = [c for c in fetches.columns if c != links]
+    return fetches.select(*keep, F.posexplode(links).alias("link_pos", "_l")).select(*keep, "link_pos", "_l.href", "_l.anchor_text")
+
 
+def extract_links(fetches: DataFrame, css_class: str = "bylink") -> DataFrame:
+    """One row per matching anchor of each fetch (see ``page_links``), with the fetch's columns except html."""
+    return link_rows(fetches.withColumn("links", page_links(F.col("html"), css_class)).drop("html"))
 
-def comment_paragraphs(fetches: DataFrame, container_class: str = "thread",
-                       block_class: str = "comment") -> DataFrame:
-    """One row per top-level comment block of each fetch, in markup order.
 
-    Top-level blocks are direct child ``<div>`` elements of the first ``<div>`` of class
-    ``container_class`` whose class holds ``block_class``. A block's paragraph is its first
-    ``<p>`` outside nested ``<div>`` elements; a ``<p>`` ends at the next tag that opens or
-    closes a p or div. Output: fetch key, page_id, ``block_no``, ``has_para``, ``cut_off``
-    (no p/div tag after the paragraph start: the page ends inside it) and ``text``. Every
-    fetch also has a row with ``is_block`` false (block 0), so no fetch is lost.
+# Comments -----------------------------------------------------------------------------------
+
+def page_comments(html: Column, max_comments: int | None = 8, container_class: str = "thread",
+                  block_class: str = "comment") -> Column:
+    """The first paragraph of each top-level comment in order, stopping at the first missing one.
+
+    Top-level comments are direct child ``<div>`` elements of class ``block_class`` of the first ``<div>``
+    of class ``container_class``. A comment's paragraph is its first ``<p>`` outside nested ``<div>``
+    elements; a ``<p>`` ends at the next tag that opens or closes a p or div. Reading stops before
+    the first comment with no paragraph, empty text, or a paragraph cut off by the end of the page, and
+    after ``max_comments`` (None for no cap). A page without comments gives [].
     """
-    html = without_non_text(F.col("html"))
-    body = from_element(html, "div", "class", container_class)
-    # The outer explode keeps one row (idx NULL) for a fetch with no container, so that every
-    # fetch reaches the per-block step below; it shows there as block 0 with no comment.
-    pieces = fetches.select(*FETCH_KEY, "page_id",
-                            F.posexplode_outer(F.regexp_extract_all(body, F.lit(PIECE), 0)).alias("idx", "piece"))
-    piece = F.col("piece")
-    tag = _tag_name(piece)
-    closing = piece.rlike(r"^<\s*/")
-    pieces = (
-        pieces.withColumn("tag", tag)
-        .withColumn("div_delta", F.when((tag == "div") & ~closing & ~piece.rlike(r"/\s*>$"), 1)
-                    .when((tag == "div") & closing, -1).otherwise(0))
-        .withColumn("is_pdiv", tag.isin("p", "div"))
-        .withColumn("p_open", (tag == "p") & ~closing)
-        .withColumn("text_value", F.when(tag == "", piece).when(tag == "br", F.lit("\n")).otherwise(F.lit("")))
-    )
-    w = Window.partitionBy(*FETCH_KEY).orderBy("idx")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    depth = F.col("depth")
-    step1 = pieces.withColumn("depth", F.coalesce(F.sum("div_delta").over(before), F.lit(0))).withColumn(
-        "last_pdiv", F.max(F.when(F.col("is_pdiv"), F.col("idx"))).over(whole))
-    block_open = (F.col("div_delta") == 1) & (depth == 1)
-    step2 = (
-        step1.withColumn("block_open", block_open)
-        .withColumn("block_kind", F.when(block_open, has_class(piece, block_class)))
-        .withColumn("p_cand", F.col("p_open") & (depth == 2))
-    )
-    step3 = (
-        step2.withColumn("closed", F.max(((F.col("div_delta") == -1) & (depth == 1)).cast("int")).over(upto) == 1)
-        .withColumn("block_no", F.sum(F.col("block_open").cast("int")).over(upto))
-        .withColumn("in_block", F.last("block_kind", ignorenulls=True).over(upto))
-        .withColumn("p_cum", F.sum(F.col("p_cand").cast("int")).over(upto))
-    )
-    step4 = step3.withColumn("p_cum_at_open", F.last(F.when(F.col("block_open"), F.col("p_cum") - 0), ignorenulls=True).over(upto))
-    first_para = F.col("p_cand") & F.coalesce(F.col("in_block"), F.lit(False)) & ~F.col("closed") & (
-        F.col("p_cum") - F.col("p_cum_at_open") == 1)
-    step5 = step4.withColumn("first_para", first_para)
-    step6 = step5.withColumn("after_para", F.last(F.when(F.col("is_pdiv"), F.col("first_para")), ignorenulls=True).over(upto))
-    marker = F.col("idx").isNull() | (F.col("idx") == 0)
-    blocks = step6.withColumn("block_no", F.coalesce("block_no", F.lit(0))).where(
-        marker | (F.col("in_block") & ~F.col("closed") & (F.col("block_open") | (depth >= 2)))
-    )
-    content = ~F.col("is_pdiv") & F.coalesce(F.col("after_para"), F.lit(False))
-    raw = F.array_join(F.transform(
-        F.array_sort(F.collect_list(F.when(content, F.struct("idx", "text_value")))),
-        lambda x: x["text_value"]), "")
-    per_block = blocks.groupBy(*FETCH_KEY, "page_id", "block_no").agg(
-        F.max((F.col("block_open") & F.col("in_block")).cast("int")).alias("is_block"),
-        F.max(F.col("first_para").cast("int")).alias("has_para"),
-        F.max((F.col("first_para") & (F.col("idx") == F.col("last_pdiv"))).cast("int")).alias("cut_off"),
-        raw.alias("raw"),
-    )
-    return per_block.select(
-        *FETCH_KEY, "page_id", "block_no",
-        (F.coalesce(F.col("is_block"), F.lit(0)) == 1).alias("is_block"),
-        (F.col("has_para") == 1).alias("has_para"),
-        (F.col("cut_off") == 1).alias("cut_off"),
-        trim_space(decode_entities(F.col("raw"))).alias("text"),
-    )
-
-
-def leading_comments(paragraphs: DataFrame, max_comments: int | None = 8) -> DataFrame:
-    """Comments read in order up to the first block with no paragraph, empty text or a cut-off
-    paragraph; at most ``max_comments`` (None for no cap). Output: fetch key, page_id, ``pos``
-    (0-based) and ``text``."""
-    kept = _mark_leading(paragraphs, max_comments).where("_keep")
-    return kept.select(*FETCH_KEY, "page_id", F.col("pos").cast("int").alias("pos"), "text")
-
-
-def _mark_leading(paragraphs: DataFrame, max_comments: int | None) -> DataFrame:
-    ok = F.col("has_para") & ~F.col("cut_off") & (F.col("text") != "")
-    order = Window.partitionBy(*FETCH_KEY).orderBy("block_no")
-    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = (
-        paragraphs.withColumn("_bad", F.sum((F.col("is_block") & ~ok).cast("int")).over(upto))
-        .withColumn("pos", F.sum(F.col("is_block").cast("int")).over(upto) - 1)
-    )
-    keep = F.col("is_block") & (F.col("_bad") == 0)
+    blocks = F.regexp_extract_all(from_element(without_non_text(html), "div", "class", container_class), F.lit(BLOCK), 0)
+    none = F.array().cast("array<string>")
+    # waiting: inside a top-level comment whose paragraph has not come yet
+    first = F.struct(F.lit(0).alias("depth"), F.lit(False).alias("waiting"), F.lit(False).alias("ended"), none.alias("found"))
+
+    def follow(seen: Column, block: Column) -> Column:
+        depth, waiting, found = seen["depth"], seen["waiting"], seen["found"]
+        after = depth + _div_step(block)
+        paragraph = waiting & (depth == 2) & block.rlike(r"(?i)^<p\b")
+        opens = (depth == 1) & (after == 2)
+        ended = (after == 0) | (waiting & (after == 1))
+        if max_comments is not None:
+            ended = ended | (F.size(found) >= max_comments)
+        return F.when(seen["ended"], seen).otherwise(F.struct(
+            after.alias("depth"),
+            F.when(opens, has_class(F.regexp_extract(block, r"^<[^>]*>", 0), block_class)).otherwise(waiting & ~paragraph).alias("waiting"),
+            ended.alias("ended"), F.when(paragraph, F.array_append(found, block)).otherwise(found).alias("found")))
+
+    def readable(texts: Column) -> Column:
+        empty = F.array_position(texts, F.lit(""))
+        return F.when(empty > 0, F.slice(texts, F.lit(1), (empty - 1).cast("int"))).otherwise(texts)
+
+    # The last block is left out: nothing follows it, so if it is a paragraph, the page ends inside.
+    whole = once(blocks, lambda b: F.slice(b, F.lit(1), F.greatest(F.size(b) - 1, F.lit(0))))
+    found = F.aggregate(whole, first, follow)["found"]
     if max_comments is not None:
-        keep = keep & (F.col("pos") < max_comments)
-    return marked.withColumn("_keep", keep)
+        found = F.slice(found, 1, max_comments)
+    return once(F.transform(found, visible_text), readable)
 
 
 def thread_comments(fetches: DataFrame, max_comments: int | None = 8) -> DataFrame:
-    """One row per thread fetch: fetch key, page_id and ``comments``, the first paragraph of
-    each top-level comment in order, stopping at the first missing one; [] when there are none.
-
-    The markup is read once: every fetch keeps a marker row through the per-block step, so
-    the lists are gathered without joining back to the fetches.
-    """
-    marked = _mark_leading(comment_paragraphs(fetches), max_comments)
-    kept = F.when(F.col("_keep"), F.struct("pos", "text"))
-    return marked.groupBy(*FETCH_KEY, "page_id").agg(
-        F.transform(F.array_sort(F.collect_list(kept)), lambda x: x["text"]).alias("comments"))
+    """Replace ``html`` by ``comments``, the ``page_comments`` of each fetch."""
+    return fetches.withColumn("comments", page_comments(F.col("html"), max_comments)).drop("html")

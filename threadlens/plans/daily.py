@@ -14,25 +14,31 @@ from threadlens.plans import harvest
 from threadlens.plans.keywords import keyword_extraction, keyword_sentiment
 from threadlens.plans.posts import concat_comments, prepare_posts
 from threadlens.plans.report import REPORT_COLUMNS, keep_links, positive_only, project_report, report_posts
-from threadlens.session import list_paths, stable
+from threadlens.session import list_paths, stable, written
 from threadlens.sources.comment_trees import validate_comment_lines
 from threadlens.sources.dictionaries import parse_lemma_dictionary, parse_lexicon
 from threadlens.sources.files import stamp, write_partitioned, write_report
 
 
-def page_posts(pages: DataFrame, communities: DataFrame) -> DataFrame:
-    """Harvested threads as posts: comments joined with one space ('' for none)."""
-    return concat_comments(harvest.harvest_threads(pages, communities))
+def page_posts(contents: DataFrame, communities: DataFrame) -> DataFrame:
+    """Listed threads as posts: comments joined with one space ('' for none)."""
+    return concat_comments(harvest.listed_threads(contents, communities))
 
 
-def page_report(pages: DataFrame, communities: DataFrame, lemma_lines: DataFrame,
-                lexicon_lines: DataFrame, stop: list[str]) -> DataFrame:
-    """Positive posts of the stored-page era for the run dates present in ``pages``."""
-    scored = keyword_sentiment(keyword_extraction(page_posts(pages, communities), stop),
+def contents_report(contents: DataFrame, communities: DataFrame, lemma_lines: DataFrame,
+                    lexicon_lines: DataFrame, stop: list[str]) -> DataFrame:
+    """Positive posts of the run dates present in ``contents`` (see ``harvest.page_contents``)."""
+    scored = keyword_sentiment(keyword_extraction(page_posts(contents, communities), stop),
                                parse_lemma_dictionary(lemma_lines), parse_lexicon(lexicon_lines))
     return project_report(positive_only(scored))
 
 
+def page_report(pages: DataFrame, communities: DataFrame, lemma_lines: DataFrame,
+                lexicon_lines: DataFrame, stop: list[str]) -> DataFrame:
+    """``contents_report`` of stored pages."""
+    return contents_report(harvest.page_contents(pages), communities, lemma_lines, lexicon_lines, stop)
+
+
 def daily_run(pages: DataFrame, communities: DataFrame, lemma_lines: DataFrame, lexicon_lines: DataFrame,
               stop: list[str], root: str, run_date: dt.date | None = None) -> DataFrame:
     """Run one day, by default the latest in ``pages``: harvest its threads, write its comment tree
@@ -60,11 +66,11 @@ def daily_run_range(pages: DataFrame, communities: DataFrame, lemma_lines: DataF
 def _run_days(pages: DataFrame, communities: DataFrame, lemma_lines: DataFrame, lexicon_lines: DataFrame,
               stop: list[str], root: str, days: list[dt.date]) -> DataFrame:
     chosen = F.col("run_date").isin(days)
-    day_pages = pages.where(chosen)
-    threads = write_partitioned(harvest.harvest_threads(day_pages, communities), os.path.join(root, "threads"), days)
+    contents = written(harvest.page_contents(pages.where(chosen)), "page_contents")
+    threads = write_partitioned(harvest.listed_threads(contents, communities), os.path.join(root, "threads"), days)
     threads = threads.where(chosen)
     harvest.write_comment_tree(threads, communities, root, days)
-    harvest.write_link_matrix(day_pages, communities, root, days)
+    harvest.write_link_matrix(contents, communities, root, days)
     scored = keyword_sentiment(keyword_extraction(concat_comments(threads), stop),
                                parse_lemma_dictionary(lemma_lines), parse_lexicon(lexicon_lines))
     table = write_report(project_report(positive_only(scored)), root, days)

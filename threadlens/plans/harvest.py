@@ -1,9 +1,9 @@
 """The daily crawl job over stored pages: listed posts and their first top comments.
 
-Plan: usable listing fetches -> bylink anchors -> cleaned daily post links; usable thread
-fetches -> leading top-level comments; a left join on (run_date, community, link = url)
-gives one row per listed post. The markup is shuffled once (fetch de-duplication); the
-join moves only links and comment arrays.
+Plan: each usable fetch is read once, where it lies, into the links or comments it holds
+(``page_contents``). Every later step works on these small rows and never sees markup: the latest
+fetch of each page is chosen, listings give cleaned daily post links, and a left join on
+(run_date, community, link = url) adds the comments, one row per listed post.
 """
 
 from __future__ import annotations
@@ -15,27 +15,40 @@ from pyspark.sql import functions as F
 
 from threadlens.operators.links import DAY_COMMUNITY, daily_post_links, for_each_day, raw_links, restrict_to_seeds
 from threadlens.operators.ordering import index_within_groups
-from threadlens.operators.pages import extract_links, thread_comments
-from threadlens.sources.crawl import usable_fetches
+from threadlens.operators.pages import link_rows, page_comments, page_links
+from threadlens.sources.crawl import FETCH_KEY, is_usable, latest_fetches
 from threadlens.session import list_paths
 from threadlens.sources.files import per_day, run_dates, stamp, write_partitioned
 
 THREAD_COLUMNS = ["run_date", "community", "link", "link_pos", "comments"]
+PART_BYTES = 64 << 20  # about how much of a day's text file one task writes
 
 
-def listing_links(pages: DataFrame) -> DataFrame:
-    """bylink anchors of every usable listing fetch, in page order."""
-    return extract_links(usable_fetches(pages, "listing"))
+def page_contents(pages: DataFrame, max_comments: int | None = 8) -> DataFrame:
+    """What every usable fetch holds: ``links`` of a listing, leading ``comments`` of a thread.
 
+    One row per fetch, replays and refetches included: page_id, run_date, community, kind, url, fetched_at,
+    links and comments.
+    """
+    html, kind = F.col("html"), F.col("kind")
+    return pages.where(is_usable()).select(
+        "page_id", *FETCH_KEY, "fetched_at", F.when(kind == "listing", page_links(html)).alias("links"),
+        F.when(kind == "thread", page_comments(html, max_comments)).alias("comments"))
+
+
+def listing_links(contents: DataFrame) -> DataFrame:
+    """bylink anchors of every latest listing fetch, in page order."""
+    return link_rows(latest_fetches(contents.where("kind = 'listing'").drop("comments")))
 
-def post_links(pages: DataFrame, communities: DataFrame) -> DataFrame:
+
+def post_links(contents: DataFrame, communities: DataFrame) -> DataFrame:
     """Cleaned post links per (run_date, community)."""
-    return daily_post_links(listing_links(pages), communities)
+    return daily_post_links(listing_links(contents), communities)
 
 
-def thread_pages(pages: DataFrame, max_comments: int | None = 8) -> DataFrame:
-    """Leading comments of every usable thread fetch."""
-    return thread_comments(usable_fetches(pages, "thread"), max_comments)
+def thread_pages(contents: DataFrame) -> DataFrame:
+    """Leading comments of every latest thread fetch."""
+    return latest_fetches(contents.where("kind = 'thread'").drop("links"))
 
 
 def attach_comments(links: DataFrame, threads: DataFrame) -> DataFrame:
@@ -46,21 +59,25 @@ def attach_comments(links: DataFrame, threads: DataFrame) -> DataFrame:
         "comments", F.coalesce(F.col("_c"), F.array().cast("array<string>"))).select(*THREAD_COLUMNS)
 
 
-def harvest_threads(pages: DataFrame, communities: DataFrame, max_comments: int = 8) -> DataFrame:
+def listed_threads(contents: DataFrame, communities: DataFrame) -> DataFrame:
     """One row per listed post and run date: run_date, community, link, link_pos, comments."""
-    return attach_comments(post_links(pages, communities), thread_pages(pages, max_comments))
+    return attach_comments(post_links(contents, communities), thread_pages(contents))
+
+
+def harvest_threads(pages: DataFrame, communities: DataFrame, max_comments: int = 8) -> DataFrame:
+    """``listed_threads`` of stored pages."""
+    return listed_threads(page_contents(pages, max_comments), communities)
 
 
 def missing_thread_pages(pages: DataFrame, communities: DataFrame) -> DataFrame:
     """Listed posts without a usable thread page that day: reason 'failed' when some fetch
     of that url exists but none is usable, 'absent' when there is none."""
-    links = post_links(pages, communities)
-    usable = usable_fetches(pages, "thread").select("run_date", "community", F.col("url").alias("link"))
-    missing = links.join(usable, ["run_date", "community", "link"], "left_anti")
-    seen = pages.select("run_date", "community", F.col("url").alias("link")).distinct().withColumn("_seen", F.lit(True))
-    return missing.join(seen, ["run_date", "community", "link"], "left").select(
+    links = post_links(page_contents(pages), communities)
+    fetches = pages.select("run_date", "community", F.col("url").alias("link"), (is_usable() & (F.col("kind") == "thread")).alias("_usable"))
+    seen = fetches.groupBy("run_date", "community", "link").agg(F.max("_usable").alias("_usable"))
+    return links.join(seen, ["run_date", "community", "link"], "left").where("_usable IS NOT TRUE").select(
         "run_date", "community", "link",
-        F.when(F.col("_seen"), F.lit("failed")).otherwise(F.lit("absent")).alias("reason"))
+        F.when(F.col("_usable").isNull(), F.lit("absent")).otherwise(F.lit("failed")).alias("reason"))
 
 
 def total_comments(threads: DataFrame) -> DataFrame:
@@ -71,16 +88,21 @@ def total_comments(threads: DataFrame) -> DataFrame:
 
 # Files --------------------------------------------------------------------------------------
 
-def _dated_text(table: DataFrame, root: str, name_format: str, days: list) -> list[str]:
-    """Write one text folder per day from a stored (run_date, line_order, line) table."""
+def _dated_text(table: DataFrame, root: str, name_format: str, days: list, part_bytes: int) -> None:
+    """Write one text folder per day from a stored (run_date, line_order, line) table.
 
-    def write(day) -> str:
+    A day's lines are cut into ordered ranges of about ``part_bytes``. Each range is one task and one part
+    file, so the files in order of name hold the lines in order.
+    """
+    sizes = table.groupBy("run_date").agg(F.sum(F.length("line") + 1).alias("size"))
+    parts = {r.run_date: max(1, -(-r.size // part_bytes)) for r in sizes.collect()}  # one row per day
+
+    def write(day) -> None:
         path = os.path.join(root, name_format.format(stamp=stamp(day)))
-        (table.where(F.col("run_date") == F.lit(day)).repartition(1).sortWithinPartitions("line_order")
+        (table.where(F.col("run_date") == F.lit(day)).repartitionByRange(parts.get(day, 1), "line_order").sortWithinPartitions("line_order")
          .select("line").write.mode("overwrite").text(path))
-        return path
 
-    return per_day(write, days)
+    per_day(write, days)
 
 
 def comment_tree_lines(threads: DataFrame, communities: DataFrame, days: list) -> DataFrame:
@@ -97,14 +119,14 @@ def comment_tree_lines(threads: DataFrame, communities: DataFrame, days: list) -
 
 
 def write_comment_tree(threads: DataFrame, communities: DataFrame, root: str,
-                       days: list | None = None) -> DataFrame:
+                       days: list | None = None, part_bytes: int = PART_BYTES) -> DataFrame:
     """Write ``root/comments/{dd_MM_yy}_forum.json`` per run date and read them back as
     (run_date, community, n_posts, n_comments)."""
     days = run_dates(threads) if days is None else days
     if not days:
         return threads.select("run_date", "community").where(F.lit(False))
     table = write_partitioned(comment_tree_lines(threads, communities, days), os.path.join(root, "comment_tree_table"), days)
-    _dated_text(table, os.path.join(root, "comments"), "{stamp}_forum.json", days)
+    _dated_text(table, os.path.join(root, "comments"), "{stamp}_forum.json", days, part_bytes)
     return read_comment_tree_counts(threads.sparkSession, os.path.join(root, "comments"))
 
 
@@ -122,14 +144,16 @@ def read_comment_tree_counts(spark: SparkSession, comments_root: str) -> DataFra
 
 
 def _csv_cell(c):
+    """One CSV cell. A row must stay one line, so line breaks are percent-encoded, as in any valid URL."""
+    c = F.replace(F.replace(c, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     quoted = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(c.rlike(r'[",\r\n]'), quoted).otherwise(c)
+    return F.when(c.rlike(r'[",]'), quoted).otherwise(c)
 
 
-def link_matrix_cells(pages: DataFrame, communities: DataFrame) -> DataFrame:
-    """Every bylink anchor of listed communities' usable listings in page order, resolved
+def link_matrix_cells(contents: DataFrame, communities: DataFrame) -> DataFrame:
+    """Every bylink anchor of listed communities' latest listings in page order, resolved
     without a suffix: run_date, community, cell (0-based), link."""
-    rows = raw_links(restrict_to_seeds(listing_links(pages), communities))
+    rows = raw_links(restrict_to_seeds(listing_links(contents), communities))
     ranked = index_within_groups(rows, DAY_COMMUNITY, ["page_count", "url", "link_pos"], "cell")
     return ranked.select(*DAY_COMMUNITY, "cell", "link")
 
@@ -160,26 +184,26 @@ def link_matrix_lines(cells: DataFrame, communities: DataFrame, days: list) -> D
     return header.unionByName(body)
 
 
-def write_link_matrix(pages: DataFrame, communities: DataFrame, root: str, days: list | None = None) -> DataFrame:
+def write_link_matrix(contents: DataFrame, communities: DataFrame, root: str, days: list | None = None,
+                      part_bytes: int = PART_BYTES) -> DataFrame:
     """Write ``root/{dd_MM_yy}_forum_links.csv`` per run date and read every cell back in
     long form, padding included: run_date, community, link_pos, link (NULL for padding)."""
-    cells = link_matrix_cells(pages, communities)
-    days = run_dates(usable_fetches(pages, "listing").select("run_date")) if days is None else days
+    cells = link_matrix_cells(contents, communities)
+    days = run_dates(contents.where("kind = 'listing'")) if days is None else days
     if not days:
         return cells.select("run_date", "community", F.col("cell").alias("link_pos"), "link").where(F.lit(False))
     table = write_partitioned(link_matrix_lines(cells, communities, days), os.path.join(root, "link_matrix_table"), days)
-    _dated_text(table, root, "{stamp}_forum_links.csv", days)
-    return read_link_matrix(pages.sparkSession, root, keep_padding=True)
+    _dated_text(table, root, "{stamp}_forum_links.csv", days, part_bytes)
+    return read_link_matrix(contents.sparkSession, root, keep_padding=True)
 
 
 def read_link_matrix(spark: SparkSession, root: str, keep_padding: bool = False) -> DataFrame:
     """Read the wide link-matrix files back as long rows: run_date (from the file stamp),
-    community (the unnamed first column), link_pos (the column name) and link.
+    community (the unnamed first column), link_pos (the column's position) and link.
 
-    All files are read in one CSV scan with every column as a string. Their widths differ, so
-    the scan uses as many columns as the widest header; each file's own width comes from its
-    header line (the only line starting with a comma). Empty cells are dropped unless
-    ``keep_padding``, which keeps a file's padding cells, up to its width, as NULL links.
+    Each line is cut into its cells by itself, so files may differ in width and have any number of
+    columns. The header is the one line that starts with a comma. Empty cells are dropped unless
+    ``keep_padding``, which keeps them as NULL links.
     """
     from threadlens.functions.scalar import stamp_to_date
 
@@ -187,19 +211,13 @@ def read_link_matrix(spark: SparkSession, root: str, keep_padding: bool = False)
     if not list_paths(spark, pattern):
         return spark.createDataFrame([], "run_date date, community string, link_pos int, link string")
     file_day = stamp_to_date(F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]*)_forum_links\.csv/", 1))
-    headers = spark.read.text(pattern).where(F.col("value").startswith(",")).select(
-        file_day.alias("run_date"),
-        F.size(F.filter(F.split(F.col("value"), ","), lambda c: c.rlike(r"^[0-9]+$"))).alias("width"))
-    widest = headers.agg(F.max("width")).first()[0] or 0
-    if widest == 0:
-        return spark.createDataFrame([], "run_date date, community string, link_pos int, link string")
-    schema = "community string, " + ", ".join(f"c{i} string" for i in range(widest))
-    wide = spark.read.options(header="true", multiLine="true", escape='"', enforceSchema="true").schema(schema).csv(pattern)
-    wide = wide.withColumn("run_date", file_day)
-    cells = F.array(*[F.struct(F.lit(i).alias("link_pos"), F.col(f"c{i}").alias("link")) for i in range(widest)])
-    long = wide.select("run_date", "community", F.explode(cells).alias("cell")).select(
-        "run_date", "community", "cell.link_pos", "cell.link")
-    if keep_padding:
-        long = long.join(F.broadcast(headers), "run_date").where(F.col("link_pos") < F.col("width")).drop("width")
-        return long.withColumn("link", F.nullif(F.col("link"), F.lit("")))
-    return long.where(F.col("link").isNotNull() & (F.col("link") != ""))
+    lines = spark.read.text(pattern).select(file_day.alias("run_date"), "value").where(~F.col("value").startswith(","))
+    quoted = F.col("cell").startswith('"')
+    text = F.when(quoted, F.replace(F.expr("substring(cell, 2, length(cell) - 2)"), F.lit('""'), F.lit('"'))).otherwise(F.col("cell"))
+    # A cell follows the start of the line or a comma. The first is the community.
+    cells = F.transform(F.regexp_extract_all("value", F.lit(r'(?:^|,)((?:"[^"]*+")++|[^,]*+)'), F.lit(1)),
+                        lambda c, i: F.struct(i.alias("at"), c.alias("cell")))
+    rows = lines.select("run_date", F.get(cells, 0)["cell"].alias("_community"), F.explode(F.slice(cells, 2, 1 << 30)).alias("_c"))
+    named = rows.select("run_date", F.col("_community").alias("cell"), "_c").select("run_date", text.alias("community"), "_c.*")
+    long = named.select("run_date", "community", (F.col("at") - 1).alias("link_pos"), F.nullif(text, F.lit("")).alias("link"))
+    return long if keep_padding else long.where("link IS NOT NULL")

@@ -26,7 +26,7 @@ from threadlens.plans import analytics, daily, harvest
 from threadlens.plans import keywords as kw
 from threadlens.plans import posts as posts_plan
 from threadlens.plans import report as report_plan
-from threadlens.session import read_table, run_folder, stable, tune
+from threadlens.session import read_table, run_folder, stable, tune, written
 from threadlens.sources import comment_trees as trees
 from threadlens.sources import crawl
 from threadlens.sources import dictionaries as dicts
@@ -212,6 +212,11 @@ def _pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "crawl_pages")
 
 
+def _contents(spark: SparkSession, folder: str) -> DataFrame:
+    """What every stored page holds; the markup is not read again after this."""
+    return harvest.page_contents(_pages(spark, folder))
+
+
 def _communities(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "communities")
 
@@ -232,23 +237,23 @@ def fetch_health_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_tab_links_job(spark: SparkSession, folder: str) -> DataFrame:
     _start(spark)
-    listings = crawl.usable_fetches(_pages(spark, folder), "listing")
-    return page_ops.nth_menu_link(listings).select("page_id", "url", "top_href")
+    listings = _pages(spark, folder).where(crawl.is_usable() & (F.col("kind") == "listing"))
+    return crawl.latest_fetches(page_ops.nth_menu_link(listings)).select("page_id", "url", "top_href")
 
 
 def listing_links_job(spark: SparkSession, folder: str) -> DataFrame:
     _start(spark)
-    return harvest.listing_links(_pages(spark, folder)).select("page_id", "link_pos", "href", "anchor_text")
+    return harvest.listing_links(_contents(spark, folder)).select("page_id", "link_pos", "href", "anchor_text")
 
 
 def daily_post_links_job(spark: SparkSession, folder: str) -> DataFrame:
     _start(spark)
-    return harvest.post_links(_pages(spark, folder), _communities(spark, folder))
+    return harvest.post_links(_contents(spark, folder), _communities(spark, folder))
 
 
 def thread_comments_job(spark: SparkSession, folder: str) -> DataFrame:
     _start(spark)
-    return harvest.thread_pages(_pages(spark, folder)).select("page_id", "run_date", "community", "url", "comments")
+    return harvest.thread_pages(_contents(spark, folder)).select("page_id", "run_date", "community", "url", "comments")
 
 
 def missing_thread_pages_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,14 +263,13 @@ def missing_thread_pages_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def links_per_community_job(spark: SparkSession, folder: str) -> DataFrame:
     _start(spark)
-    pages = _pages(spark, folder)
-    listings = crawl.usable_fetches(pages, "listing")
-    return link_ops.links_per_community(listings, page_ops.extract_links(listings), _communities(spark, folder))
+    contents = _contents(spark, folder)
+    return link_ops.links_per_community(contents.where("kind = 'listing'"), harvest.listing_links(contents), _communities(spark, folder))
 
 
 def collect_links_job(spark: SparkSession, folder: str) -> DataFrame:
     _start(spark)
-    return link_ops.collect_links(harvest.post_links(_pages(spark, folder), _communities(spark, folder)))
+    return link_ops.collect_links(harvest.post_links(_contents(spark, folder), _communities(spark, folder)))
 
 
 def harvest_threads_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,10 +278,11 @@ def harvest_threads_job(spark: SparkSession, folder: str) -> DataFrame:
     _start(spark)
     pages, communities = _pages(spark, folder), _communities(spark, folder)
     out = run_folder(spark, "harvest_threads")
-    threads = files.write_partitioned(harvest.harvest_threads(pages, communities), os.path.join(out, "threads"))
+    contents = written(harvest.page_contents(pages), "page_contents")
+    threads = files.write_partitioned(harvest.listed_threads(contents, communities), os.path.join(out, "threads"))
     days = files.run_dates(pages)
     harvest.write_comment_tree(threads, communities, out, days)
-    harvest.write_link_matrix(pages, communities, out, days)
+    harvest.write_link_matrix(contents, communities, out, days)
     harvest.total_comments(threads).write.mode("overwrite").parquet(os.path.join(out, "total_comments"))
     return threads.select(*harvest.THREAD_COLUMNS)
 
@@ -295,14 +300,14 @@ def write_comment_tree_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_link_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
     _start(spark)
-    return harvest.write_link_matrix(_pages(spark, folder), _communities(spark, folder),
+    return harvest.write_link_matrix(_contents(spark, folder), _communities(spark, folder),
                                      run_folder(spark, "write_link_matrix"))
 
 
 def read_link_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
     _start(spark)
     out = run_folder(spark, "read_link_matrix")
-    harvest.write_link_matrix(_pages(spark, folder), _communities(spark, folder), out)
+    harvest.write_link_matrix(_contents(spark, folder), _communities(spark, folder), out)
     return harvest.read_link_matrix(spark, out)
 
 
@@ -484,7 +489,7 @@ def approx_comment_length_quantiles_job(spark: SparkSession, folder: str) -> Dat
 
 def approx_distinct_links_job(spark: SparkSession, folder: str) -> DataFrame:
     _start(spark)
-    return analytics.approx_distinct_links(harvest.post_links(_pages(spark, folder), _communities(spark, folder)))
+    return analytics.approx_distinct_links(harvest.post_links(_contents(spark, folder), _communities(spark, folder)))
 
 
 def approx_vocabulary_size_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -530,7 +535,7 @@ def sentiment_by_community_day_job(spark: SparkSession, folder: str) -> DataFram
 
 def community_activity_job(spark: SparkSession, folder: str) -> DataFrame:
     _start(spark)
-    listings = crawl.usable_fetches(_pages(spark, folder), "listing").select("community", "run_date")
+    listings = _contents(spark, folder).where("kind = 'listing'").select("community", "run_date")
     tree_days = trees.parse_comment_trees(read_table(spark, folder, "comment_trees")).select("community", "run_date")
     return analytics.community_activity(_communities(spark, folder), listings.unionByName(tree_days),
                                         _unified(spark, folder))

@@ -72,16 +72,21 @@ def flatten_trees(valid: DataFrame) -> DataFrame:
     )
 
 
-def parse_comment_trees(lines: DataFrame) -> DataFrame:
-    """One row per post (run_date, community, link); the line with the largest line_no wins.
+def latest_posts(posts: DataFrame) -> DataFrame:
+    """One row per post (run_date, community, link); the comments with the largest line_no win.
 
-    Replayed lines (same line_no) are identical, so they collapse in the same aggregation.
-    Lines of one day for the same community with different links add up. The aggregation is
-    keyed by the post, so a busy community spreads over many tasks.
+    The aggregation is keyed by the post, so a busy community spreads over many tasks.
     """
-    checked = validate_comment_lines(lines).where(F.col("reason").isNull())
-    posts = flatten_trees(checked)
     return posts.groupBy("run_date", "community", "link").agg(
         F.max_by("comments", "line_no").alias("comments"),
         F.max("line_no").alias("line_no"),
     )
+
+
+def parse_comment_trees(lines: DataFrame) -> DataFrame:
+    """The latest version of every post in valid lines (see ``latest_posts``).
+
+    Replayed lines (same line_no) are identical, so they collapse in the same aggregation.
+    Lines of one day for the same community with different links add up.
+    """
+    return latest_posts(flatten_trees(validate_comment_lines(lines).where(F.col("reason").isNull())))

@@ -1,8 +1,4 @@
-"""Stored fetches of listing and thread pages: validation, de-duplication and quality counts.
-
-The only shuffle of page markup is the one that picks the winning fetch per
-(run_date, community, kind, url); every later per-page step runs on that partitioning.
-"""
+"""Stored fetches of listing and thread pages: validation, de-duplication and quality counts."""
 
 from __future__ import annotations
 
@@ -18,17 +14,30 @@ def is_usable(status="http_status", html="html"):
     return (F.col(status) == 200) & F.col(html).isNotNull()
 
 
-def usable_fetches(pages: DataFrame, kind: str | None = None) -> DataFrame:
-    """Latest usable fetch per (run_date, community, kind, url).
+def latest_fetches(rows: DataFrame) -> DataFrame:
+    """The latest row per (run_date, community, kind, url), with all its columns.
 
     Ties on fetched_at keep the larger page_id; replayed rows (same page_id) are identical,
     so they fall out of the same ranking. run_date is kept as stored, even for late rows.
     """
+    latest = Window.partitionBy(*FETCH_KEY).orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
+    return rows.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1").drop("_rank")
+
+
+def usable_fetches(pages: DataFrame, kind: str | None = None) -> DataFrame:
+    """The latest usable fetch of each page with its markup, which this moves between tasks.
+
+    To read what pages hold, extract first and choose afterwards: see ``plans.harvest.page_contents``.
+    """
     rows = pages.where(is_usable())
     if kind is not None:
         rows = rows.where(F.col("kind") == kind)
-    latest = Window.partitionBy(*FETCH_KEY).orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
-    return rows.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1").select(*FETCH_COLUMNS)
+    return latest_fetches(rows.select(*FETCH_COLUMNS))
+
+
+def fetched_in_time(rows: DataFrame) -> DataFrame:
+    """Rows fetched on their run date or before it (UTC): what was known when that day's job ran."""
+    return rows.where(F.to_date("fetched_at") <= F.col("run_date"))
 
 
 def fetch_rejections(pages: DataFrame) -> DataFrame:

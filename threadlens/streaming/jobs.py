@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from threadlens import POST_KEY
 from threadlens.plans import harvest
-from threadlens.plans.daily import page_report
+from threadlens.plans.daily import contents_report
 from threadlens.plans.report import REPORT_COLUMNS
-from threadlens.sources.comment_trees import parse_comment_trees, validate_comment_lines
-from threadlens.streaming.incremental import DateRebuilder, distinct_ids, run_to_end
+from threadlens.sources.comment_trees import flatten_trees, latest_posts, validate_comment_lines
+from threadlens.sources.crawl import latest_fetches
+from threadlens.streaming.incremental import DateStore, distinct_ids, run_to_end
 
 PAGE_SCHEMA = ("page_id long, run_date date, fetched_at timestamp, community string, kind string, "
                "url string, http_status int, html string")
@@ -51,12 +52,11 @@ def fetch_counts(pages: DataFrame) -> DataFrame:
 
 def streaming_fetch_counts(stream: DataFrame, root: str) -> DataFrame:
     """Running crawl counts per (run_date, community, kind), maintained batch by batch."""
-    def prepare(batch: DataFrame) -> DataFrame:
-        # Replayed rows are copies; the per-page_id grouping of the rebuild counts them once.
+    def read(batch: DataFrame) -> DataFrame:
         usable = (F.col("http_status") == 200) & F.col("html").isNotNull()
         return batch.select("page_id", "run_date", "community", "kind", "fetched_at", usable.alias("usable"))
 
-    job = DateRebuilder(root, prepare, fetch_counts)
+    job = DateStore(root, read, lambda rows: distinct_ids(rows, "page_id"), fetch_counts)
     run_to_end(job.start(stream))
     return job.current(stream.sparkSession, "run_date date, community string, kind string, n_fetches long, "
                                             "n_usable long, n_late long, last_fetched_at timestamp")
@@ -64,10 +64,8 @@ def streaming_fetch_counts(stream: DataFrame, root: str) -> DataFrame:
 
 def streaming_thread_harvest(stream: DataFrame, communities: DataFrame, root: str) -> DataFrame:
     """A threads table kept current from the page stream: each arriving listing (re)defines
-    its day's posts, and each winning thread fetch sets their comments."""
-    # Replayed rows are copies; picking the winning fetch per page collapses them, so the
-    # markup is logged as it arrives and never shuffled just to drop copies.
-    job = DateRebuilder(root, lambda b: b, lambda pages: harvest.harvest_threads(pages, communities))
+    its day's posts, and each winning thread fetch sets their comments. Every page is read once."""
+    job = DateStore(root, harvest.page_contents, latest_fetches, lambda contents: harvest.listed_threads(contents, communities))
     run_to_end(job.start(stream))
     return job.current(stream.sparkSession, "run_date date, community string, link string, link_pos int, "
                                             "comments array<string>").select(*harvest.THREAD_COLUMNS)
@@ -76,8 +74,8 @@ def streaming_thread_harvest(stream: DataFrame, communities: DataFrame, root: st
 def streaming_attention_report(stream: DataFrame, communities: DataFrame, lemma_lines: DataFrame,
                                lexicon_lines: DataFrame, stop: list[str], root: str) -> DataFrame:
     """The positive report of the stored-page era, revised for a day whenever its pages land."""
-    job = DateRebuilder(root, lambda b: b,
-                        lambda pages: page_report(pages, communities, lemma_lines, lexicon_lines, stop))
+    job = DateStore(root, harvest.page_contents, latest_fetches,
+                    lambda contents: contents_report(contents, communities, lemma_lines, lexicon_lines, stop))
     run_to_end(job.start(stream))
     return job.current(stream.sparkSession, "run_date date, community string, link string, "
                                             "result_score_double double").select(*REPORT_COLUMNS)
@@ -88,25 +86,21 @@ def streaming_tree_ingest(stream: DataFrame, root: str) -> tuple[DataFrame, Data
     wins per post whatever the arrival order; unreadable lines go to a quarantine table.
 
     Returns (posts, quarantine)."""
-    def prepare(batch: DataFrame) -> DataFrame:
-        checked = validate_comment_lines(distinct_ids(batch, "line_no"))
-        return checked.where("reason IS NULL").select("run_date", "source_file", "line_no", "body")
-
-    def rebuild(lines: DataFrame) -> DataFrame:
-        return parse_comment_trees(lines.select("source_file", "line_no", "body")).select(*POST_KEY, "comments", "line_no")
+    def read(batch: DataFrame) -> DataFrame:
+        return flatten_trees(validate_comment_lines(distinct_ids(batch, "line_no")).where("reason IS NULL"))
 
-    job = _TreeIngest(root, prepare, rebuild, f"{root.rstrip('/')}/quarantine")
+    job = _TreeIngest(root, read, latest_posts, lambda posts: posts.select(*POST_KEY, "comments", "line_no"), f"{root.rstrip('/')}/quarantine")
     run_to_end(job.start(stream))
     spark = stream.sparkSession
     posts = job.current(spark, "run_date date, community string, link string, comments array<string>, line_no long")
     return posts.select(*POST_KEY, "comments", "line_no"), job.quarantine(spark)
 
 
-class _TreeIngest(DateRebuilder):
-    """Adds a per-batch quarantine side table to the date rebuilder."""
+class _TreeIngest(DateStore):
+    """Adds a per-batch quarantine side table to the store."""
 
-    def __init__(self, root, prepare, rebuild, quarantine_root):
-        super().__init__(root, prepare, rebuild)
+    def __init__(self, root, read, merge, result, quarantine_root):
+        super().__init__(root, read, merge, result)
         self.quarantine_root = quarantine_root
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
