@@ -19,7 +19,7 @@ def fresh():
 
 
 def test_post_csv_round_trip(spark):
-    texts = ['comma, "quotes"', "line\nbreak\r\nand more", "  edge spaces  ", "", None, "Ünïcödé 🙂", "N\\"]
+    texts = ['comma, "quotes"', "line\nbreak\r\nand more", "  edge spaces  ", "", None, "Ünïcödé 🙂", "N\\", "\\N", "\\\\N", "a\\N", "\\"]
     posts = spark.createDataFrame([(D1, f"l{i}", t) for i, t in enumerate(texts)],
                                   "run_date date, link string, text string")
     root = fresh()
@@ -105,10 +105,12 @@ def test_page_streams_equal_batch_jobs(spark, data_dir, stop):
     ordered = pages.withColumn("_b", (F.col("page_id") / 25).cast("long"))
     for b in sorted(r._b for r in ordered.select("_b").distinct().collect()):
         ordered.where(F.col("_b") == b).drop("_b").coalesce(1).write.parquet(os.path.join(src, f"b{b:04d}"))
+    stored = fresh()
     threads = streaming_thread_harvest(file_stream(spark, os.path.join(src, "*"), PAGE_SCHEMA, files_per_batch=2),
-                                       communities, fresh())
+                                       communities, stored)
     assert sorted(threads.collect()) == sorted(harvest_threads(pages, communities).collect())
     stop = stop_words(spark)
+    assert "html" not in threads.sparkSession.read.parquet(os.path.join(stored, "state")).columns
     report = streaming_attention_report(file_stream(spark, os.path.join(src, "*"), PAGE_SCHEMA, files_per_batch=3),
                                         communities, lemma_lines, lexicon_lines, stop, fresh())
     want = page_report(pages, communities, lemma_lines, lexicon_lines, stop)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.scalar import sorted_link
@@ -42,22 +42,39 @@ def raw_links(listing_links: DataFrame, base: str = BASE_URL) -> DataFrame:
         "link", resolve(F.col("href"), base))
 
 
-def daily_post_links(listing_links: DataFrame, communities: DataFrame, base: str = BASE_URL,
-                     needle: str = "/user/") -> DataFrame:
+def kept_links(listing_links: DataFrame, communities: DataFrame, base: str = BASE_URL,
+               needle: str = "/user/") -> DataFrame:
     """Clean post links per (run_date, community): listed communities only, relative links
     resolved, profile links dropped, ``?sort=top`` appended, the first of repeats kept.
 
-    ``link_pos`` is the 0-based rank of the kept links in page order. De-duplication is an
-    aggregation keyed by link, and the ranking is skew-safe (``index_within_groups``).
+    Adds where the kept anchor stands (``page_count``, ``url``, ``raw_pos``) and its ``anchor_text``. Repeats are
+    dropped by an aggregation keyed by link, so a busy community spreads over many tasks.
     """
     rows = raw_links(restrict_to_seeds(listing_links, communities), base)
-    rows = rows.where(~F.col("link").contains(needle)).withColumn("link", sorted_link(F.col("link")))
+    rows = exclude_links(rows, needle).withColumn("link", sorted_link(F.col("link")))
     first = rows.groupBy(*DAY_COMMUNITY, "link").agg(
-        F.min(F.struct("page_count", "url", "link_pos")).alias("_first"))
-    ordered = first.select(*DAY_COMMUNITY, "link", "_first.page_count", F.col("_first.url").alias("_url"),
-                           F.col("_first.link_pos").alias("_raw_pos"))
-    ranked = index_within_groups(ordered, DAY_COMMUNITY, ["page_count", "_url", "_raw_pos"], "link_pos")
-    return ranked.select(*DAY_COMMUNITY, "link_pos", "link")
+        F.min(F.struct("page_count", "url", F.col("link_pos").alias("raw_pos"), "anchor_text")).alias("_first"))
+    return first.select(*DAY_COMMUNITY, "link", "_first.*")
+
+
+def daily_post_links(listing_links: DataFrame, communities: DataFrame, base: str = BASE_URL,
+                     needle: str = "/user/") -> DataFrame:
+    """``kept_links`` with ``link_pos``, their 0-based rank in page order (skew-safe, see ``index_within_groups``)."""
+    kept = kept_links(listing_links, communities, base, needle).drop("anchor_text")
+    return index_within_groups(kept, DAY_COMMUNITY, ["page_count", "url", "raw_pos"], "link_pos").select(*DAY_COMMUNITY, "link_pos", "link")
+
+
+def comment_growth(kept: DataFrame) -> DataFrame:
+    """How many comments each post has gained since its community last listed it, however long ago.
+
+    ``n_comments`` is the number that ``anchor_text`` starts with, thousands commas ignored, or 0. ``prev_date``,
+    ``prev_comments`` and ``gained`` are NULL on the first listing of a post in a community.
+    """
+    number = F.replace(F.regexp_extract("anchor_text", "^([0-9][0-9,]*)", 1), F.lit(","), F.lit(""))
+    rows = kept.select(*DAY_COMMUNITY, "link", F.coalesce(number.try_cast("long"), F.lit(0)).alias("n_comments"))
+    post = Window.partitionBy("community", "link").orderBy("run_date")
+    rows = rows.withColumns({"prev_date": F.lag("run_date").over(post), "prev_comments": F.lag("n_comments").over(post)})
+    return rows.withColumn("gained", F.col("n_comments") - F.col("prev_comments"))
 
 
 def for_each_day(rows: DataFrame, days: list) -> DataFrame:

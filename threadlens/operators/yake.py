@@ -36,7 +36,8 @@ def annotate_words(tokens: DataFrame, key: list[str], stop: list[str]) -> DataFr
     """
     token = F.col("token")
     is_word = token.rlike(WORD)
-    is_acronym = is_word & (token == F.upper(token)) & (F.length(token) >= 2)
+    # Letters of scripts without case are neither upper nor lower.
+    is_acronym = is_word & (token == F.upper(token)) & (token != F.lower(token)) & (F.length(token) >= 2)
     in_sentence = Window.partitionBy(*key, "sent_id").orderBy("pos")
     return (
         tokens.withColumn("term", F.when(is_word, F.lower(token)))

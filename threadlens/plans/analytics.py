@@ -240,8 +240,9 @@ def community_activity(communities: DataFrame, active_days: DataFrame, posts: Da
 
 
 def quarantine_summary(tree_rejects: DataFrame, page_rejects: DataFrame) -> DataFrame:
-    """Rejected input rows per (source, run_date, reason)."""
-    both = tree_rejects.select(F.lit("comment_trees").alias("source"), "run_date", "reason").unionByName(
+    """Rejected input rows per (source, run_date, reason). A comment file without a readable date is 'invalid'."""
+    reason = F.when(F.col("reason") == "bad_stamp", "invalid").otherwise(F.col("reason"))
+    both = tree_rejects.select(F.lit("comment_trees").alias("source"), "run_date", reason.alias("reason")).unionByName(
         page_rejects.select(F.lit("crawl_pages").alias("source"), "run_date", "reason"))
     return both.groupBy("source", "run_date", "reason").agg(F.count(F.lit(1)).alias("n_rows"))
 

@@ -215,9 +215,9 @@ def read_link_matrix(spark: SparkSession, root: str, keep_padding: bool = False)
     quoted = F.col("cell").startswith('"')
     text = F.when(quoted, F.replace(F.expr("substring(cell, 2, length(cell) - 2)"), F.lit('""'), F.lit('"'))).otherwise(F.col("cell"))
     # A cell follows the start of the line or a comma. The first is the community.
-    cells = F.transform(F.regexp_extract_all("value", F.lit(r'(?:^|,)((?:"[^"]*+")++|[^,]*+)'), F.lit(1)),
-                        lambda c, i: F.struct(i.alias("at"), c.alias("cell")))
-    rows = lines.select("run_date", F.get(cells, 0)["cell"].alias("_community"), F.explode(F.slice(cells, 2, 1 << 30)).alias("_c"))
-    named = rows.select("run_date", F.col("_community").alias("cell"), "_c").select("run_date", text.alias("community"), "_c.*")
-    long = named.select("run_date", "community", (F.col("at") - 1).alias("link_pos"), F.nullif(text, F.lit("")).alias("link"))
+    cells = lines.select("run_date", F.regexp_extract_all("value", F.lit(r'(?:^|,)((?:"[^"]*+")++|[^,]*+)'), F.lit(1)).alias("cells"))
+    # The community is read before the cells become rows, or each row would cut the whole line again.
+    rows = cells.select("run_date", F.get("cells", 0).alias("cell"), F.expr("slice(cells, 2, size(cells))").alias("cells"))
+    named = rows.select("run_date", text.alias("community"), "cells").select("run_date", "community", F.posexplode("cells").alias("link_pos", "cell"))
+    long = named.select("run_date", "community", "link_pos", F.nullif(text, F.lit("")).alias("link"))
     return long if keep_padding else long.where("link IS NOT NULL")

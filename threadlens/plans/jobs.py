@@ -22,7 +22,7 @@ from threadlens.operators import ordering
 from threadlens.operators.sentiment import positive_terms, text_sentiment
 from threadlens.operators import links as link_ops
 from threadlens.operators import pages as page_ops
-from threadlens.plans import analytics, daily, harvest
+from threadlens.plans import analytics, daily, harvest, lexicon_review, related, revisions
 from threadlens.plans import keywords as kw
 from threadlens.plans import posts as posts_plan
 from threadlens.plans import report as report_plan
@@ -547,6 +547,41 @@ def quarantine_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.quarantine_summary(tree_rejects, analytics.page_rejects(_pages(spark, folder)))
 
 
+def comment_growth_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How many comments each listed post gained since its last listing."""
+    _start(spark)
+    links = harvest.listing_links(_contents(spark, folder))
+    return link_ops.comment_growth(link_ops.kept_links(links, _communities(spark, folder)))
+
+
+def report_revisions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What pages that arrived late changed in each day's report."""
+    _start(spark)
+    return revisions.report_revisions(written(_contents(spark, folder), "page_contents"), _communities(spark, folder),
+                                      *_dicts(spark, folder), _stop_words(spark))
+
+
+def suggest_lexicon_terms_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Terms missing from the lexicon that keep positive or negative company."""
+    _start(spark)
+    return lexicon_review.suggest_lexicon_terms(_unified(spark, folder), _lemmas(spark, folder), _lexicon(spark, folder))
+
+
+def scoring_route_quality_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision and recall of both keyword routes against the score of the full text."""
+    _start(spark)
+    return lexicon_review.scoring_route_quality(_unified(spark, folder), _lemmas(spark, folder), _lexicon(spark, folder), _stop_words(spark))
+
+
+def related_reported_posts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The five reported posts most similar to each reported post, to combine into one themed piece."""
+    _start(spark)
+    posts = report_plan.keep_links(_tree_posts(spark, folder), "forum.example").select(*POST_KEY, "text").unionByName(
+        posts_plan.concat_comments(_threads(spark, folder)).select(*POST_KEY, "text"))
+    scored = report_plan.positive_only(report_plan.score_posts(posts, *_dicts(spark, folder), _stop_words(spark)))
+    return related.related_posts(scored, _stop_words(spark))
+
+
 # Streaming -----------------------------------------------------------------------------------
 
 def _page_stream(spark: SparkSession, folder: str) -> DataFrame:

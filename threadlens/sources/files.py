@@ -18,8 +18,7 @@ from threadlens.functions.scalar import stamp_to_date
 from threadlens.session import list_paths
 
 # Options for staging and report CSVs. Quotes are doubled inside quoted fields and edge
-# spaces are kept. NULL is written as \N and '' as "", so the two stay distinct; the one
-# text that cannot round-trip is the two characters \N themselves, which read back as NULL.
+# spaces are kept. NULL is written as \N and '' as "", so the two stay distinct.
 CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -115,10 +114,17 @@ def read_dated_reports(spark: SparkSession, results_root: str,
     return out.select("run_date", "link", "result_score_double")
 
 
+LOOKS_NULL = r"^\\+N$"
+
+
 def write_post_csv(posts: DataFrame, root: str, dates: list[dt.date] | None = None) -> list[str]:
     """Write staging files ``{dd_MM_yy}_forum_to_process.csv`` (header link,text), quoted so
-    that any text round-trips: commas, quotes, line breaks, edge spaces, '' versus NULL."""
-    table = write_partitioned(posts.select("run_date", "link", "text"), os.path.join(root, "posts_table"), dates)
+    that any text round-trips: commas, quotes, line breaks, edge spaces, '' versus NULL.
+
+    A text that looks like the mark for NULL, backslashes and an N, is written with one more backslash.
+    """
+    text = F.when(F.col("text").rlike(LOOKS_NULL), F.concat(F.lit("\\"), "text")).otherwise(F.col("text"))
+    table = write_partitioned(posts.select("run_date", "link", text.alias("text")), os.path.join(root, "posts_table"), dates)
     return write_dated_csv(table, root, "{stamp}_forum_to_process.csv", ["link", "text"], dates)
 
 
@@ -133,12 +139,10 @@ def read_post_csv(spark: SparkSession, root: str, legacy: bool = False) -> DataF
         reader = reader.options(**CSV_READ_OPTIONS)
     df = reader.schema("link string, text string").csv(os.path.join(root, "*_forum_to_process.csv"))
     day = stamp_to_date(F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]*)_forum_to_process\.csv/", 1))
-    return df.withColumn("run_date", day).select("run_date", "link", "text")
-
-
-def date_range(first: dt.date, last: dt.date) -> list[dt.date]:
-    return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-
+    text = F.col("text")
+    if not legacy:
+        text = F.when(text.rlike(LOOKS_NULL), F.expr("substring(text, 2)")).otherwise(text)
+    return df.select(day.alias("run_date"), "link", text.alias("text"))
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
