@@ -576,8 +576,10 @@ def scoring_route_quality_job(spark: SparkSession, folder: str) -> DataFrame:
 def related_reported_posts_job(spark: SparkSession, folder: str) -> DataFrame:
     """The five reported posts most similar to each reported post, to combine into one themed piece."""
     _start(spark)
-    posts = report_plan.keep_links(_tree_posts(spark, folder), "forum.example").select(*POST_KEY, "text").unionByName(
-        posts_plan.concat_comments(_threads(spark, folder)).select(*POST_KEY, "text"))
+    # Stored step by step: one plan from markup to scores takes the driver over a gigabyte.
+    contents = written(_contents(spark, folder), "page_contents")
+    posts = written(report_plan.keep_links(_tree_posts(spark, folder), "forum.example").select(*POST_KEY, "text").unionByName(
+        daily.page_posts(contents, _communities(spark, folder)).select(*POST_KEY, "text")), "post_texts")
     scored = report_plan.positive_only(report_plan.score_posts(posts, *_dicts(spark, folder), _stop_words(spark)))
     return related.related_posts(scored, _stop_words(spark))
 
