@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +21,10 @@ from pyspark.sql import DataFrame
 from threadlens.llm.boosting import Model, boosted
 
 KINDS = ("email", "ip", "card", "phone")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
+# Time grows with the length of a text only: no long run of characters is tried from each of its places.
+LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"  # characters before the @
+HOST = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
+IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 GENERATORS = {
@@ -43,11 +46,20 @@ def luhn(digits: str) -> bool:
     return sum(d if i % 2 == 0 else d * 2 - 9 * (d > 4) for i, d in enumerate(doubled)) % 10 == 0
 
 
+def email_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each address: a host and the characters right before its @."""
+    free = 0  # where the last address ended
+    for host in HOST.finditer(text):
+        at = host.start()
+        before = text[max(free, text.rfind("@", free, at) + 1) : at]
+        if length := len(before) - len(before.rstrip(LOCAL)):
+            free = host.end()
+            yield at - length, free
+
+
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind, start, end) by the strict patterns, in that order."""
-    found = []
-    if "@" in text:
-        found += [(0, *m.span()) for m in EMAIL.finditer(text)]
+    found = [(0, *span) for span in email_spans(text)]
     found += [(1, *m.span()) for m in IP.finditer(text) if all(int(p[-4:]) <= 255 and len(p.lstrip("0")) < 4 for p in m[0].split("."))]
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 16 and 16 <= len(digits := re.sub("[^0-9]", "", m[0])) <= 19 and luhn(digits):
@@ -102,17 +114,43 @@ def training_spans(examples: int = 3000, seed: int = 3) -> tuple[np.ndarray, np.
     return np.array(rows, float), np.array(labels)
 
 
+class Taken:
+    """Spans that lie apart, in order."""
+
+    def __init__(self, spans: list[tuple[int, int]]):
+        self.starts, self.ends = [], []
+        for start, end in sorted(spans):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(end, self.ends[-1])
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def meets(self, start: int, end: int) -> bool:
+        """Whether a span overlaps one of these."""
+        at = bisect_right(self.ends, start)
+        return at < len(self.starts) and self.starts[at] < end
+
+    def add(self, start: int, end: int) -> None:
+        """Take a span that overlaps none."""
+        at = bisect_right(self.ends, start)
+        self.starts.insert(at, start)
+        self.ends.insert(at, end)
+
+
 def further_spans(text: str, known: list[tuple[int, int, int]], model: Model) -> list[tuple[str, int, int]]:
     """Accepted candidates that overlap neither ``known`` spans nor better ones."""
     proposed = [(k, *m.span()) for k, p in GENERATORS.items() for m in p.finditer(text)]
-    proposed = [c for c in proposed if not any(s < c[2] and c[1] < e for _, s, e in known)]
+    taken = Taken([span[1:] for span in known])
+    proposed = [c for c in proposed if not taken.meets(*c[1:])]
     if not proposed:
         return []
     scores = model.scores(np.array([candidate_features(text, *c) for c in proposed], float))
     kept: list[tuple[str, int, int]] = []
     for i in np.argsort(-scores, kind="stable"):
         k, start, end = proposed[i]
-        if scores[i] >= model.threshold and not any(s < end and start < e for _, s, e in kept):
+        if scores[i] >= model.threshold and not taken.meets(start, end):
+            taken.add(start, end)
             kept.append((k, start, end))
     return kept
 
