@@ -31,7 +31,7 @@ def test_measures_match_a_plain_count(spark, pick, prose):
 
 def test_failing_lines_go_and_texts_that_lose_most_are_rejected(spark, prose):
     good = "\n".join(prose(20).capitalize() + "." for _ in range(4))
-    junk = ["HOME | ABOUT | NEWS | LOGIN", "###***$$$ %%% buy &&& now", "Contact us", "Licensed under the Example License."]
+    junk = ["HOME | ABOUT | NEWS | LOGIN", "###***$$$ %%% buy &&& now", "Home", "Contact us", "News", "Licensed under the Example License."]
     shouted = "\n".join(" ".join(f"{w}!!" for w in prose(20).upper().split()) for _ in range(9))
     docs = spark.createDataFrame([(1, "\n".join([junk[0], good, *junk[1:]]), 5), (2, good + "\n" + shouted, 5), (3, good, 5)],
                                  "doc_id long, text string, kept int")
@@ -41,5 +41,15 @@ def test_failing_lines_go_and_texts_that_lose_most_are_rejected(spark, prose):
     assert rows[3].text == good and rows[3].kept
 
 
+def test_ordinary_lines_and_headings_stay(spark, prose):
+    good = "\n".join([
+        "A day in the kitchen", "The cookies were still warm when she took them out of the oven.", "First steps", "In the hall",
+        "JavaScript runs in every browser.", "They log in at nine and sign up for lunch.", "The law of copyright is old.",
+        "The school debated a privacy policy.", prose(60).capitalize() + ".", "The end"])
+    notices = ["We use cookies.", "Please enable JavaScript.", "© 2020 Example", "Log in to reply", "Read more...", "Released under the Example License."]
+    docs = spark.createDataFrame([(1, good), (2, good + "\n" + "\n".join(notices)), (2, good)], "doc_id long, text string")
+    assert [(r.text, r.kept) for r in clean_lines(docs).collect()] == [(good, True)] * 3
+
+
 def test_empty_table(spark):
     assert clean_lines(spark.createDataFrame([], "text string")).count() == 0

@@ -4,8 +4,9 @@ A line fails when
 
 - punctuation: marks other than letters, digits and spaces are over 15% of it, four at least;
 - navigation: separators such as ``|`` part it into pieces under 30 characters on average, or
-  it is a menu entry, three words at most without an ending mark;
-- boilerplate: a line under 200 characters with a licence, cookie, login or similar phrase.
+  it is part of a menu, three or more lines in a row of three words at most without an ending mark;
+- boilerplate: a line under 200 characters with a licence, cookie, login or similar notice. A word
+  such as "cookies" alone is none, as stories and manuals use it too.
 
 A text that loses more than half of its characters is rejected.
 """
@@ -19,14 +20,34 @@ from threadlens.llm.expressions import bound
 from threadlens.llm.words import words_of
 
 BOILERPLATE = (
-    r"(?i)all rights reserved|copyright|©|terms of (?:use|service)|privacy policy|cookies?\b|javascript|lorem ipsum"
-    r"|subscribe|sign (?:up|in)\b|log ?in\b|click here|read more|(?:licensed|released) under"
+    r"(?i)all rights reserved|(?:copyright|©|\(c\))\s*(?:©|\(c\)|[0-9]{4})|lorem ipsum|click here\b|read more\W*$"
+    r"|(?:licensed|released) under (?:cc\b|.*\blicen[cs]e)|\b(?:our|this site's) (?:terms of (?:use|service)|privacy policy)"
+    r"|\b(?:accept|allow|manage) (?:all )?cookies|\b(?:we|site|website|page) uses? cookies"
+    r"|\b(?:enable|requires?|turn on) javascript|\bsubscribe (?:now|to our)\b"
+    r"|\b(?:sign|log) ?in (?:or (?:sign up|register)|to (?:continue|comment|reply|view))\b"
 )
 SEPARATOR, NO_SEPARATOR = r"[|»›•·]", r"[^|»›•·]+"
 
 
+def passing_lines(lines: Column) -> Column:
+    """The lines that break no rule. Each of ``lines`` must hold a word."""
+    def passing(entry: Column) -> Column:
+        def in_menu(i: Column) -> Column:
+            near = [F.coalesce(F.get(entry, i + k), F.lit(False)) for k in (-2, -1, 0, 1, 2)]
+            return near[2] & ((near[0] & near[1]) | (near[1] & near[3]) | (near[3] & near[4]))
+
+        return F.filter(lines, lambda line, i: ~(in_menu(i) | line_fails(line)))
+
+    return bound(F.transform(lines, menu_entry), passing)
+
+
+def menu_entry(line: Column) -> Column:
+    """Whether a line could stand in a menu: three words at most, without an ending mark."""
+    return (F.length(line) < 60) & line.rlike(r"^\s*(?:\S+\s+){0,2}\S*[\p{L}\p{N}]\s*$")
+
+
 def line_fails(line: Column) -> Column:
-    """Whether one line breaks a rule. A line without a word fails none."""
+    """Whether one line breaks a rule by itself."""
     def marks(n: Column) -> Column:
         return (n >= 4) & (n * 100 > F.length(line) * 15)
 
@@ -36,7 +57,6 @@ def line_fails(line: Column) -> Column:
     return (
         bound(F.length(F.regexp_replace(line, r"[\p{L}\p{N}\p{M}\s]+", "")), marks)
         | (line.rlike(SEPARATOR) & bound(F.length(F.regexp_replace(line, NO_SEPARATOR, "")), pieces))
-        | ((F.length(line) < 60) & line.rlike(r"^\s*(?:\S+\s+){0,2}\S*[\p{L}\p{N}]\s*$"))
         | ((F.length(line) < 200) & line.rlike(BOILERPLATE))
     )
 
@@ -77,7 +97,7 @@ def clean_lines(docs: DataFrame, most_lost: int = 50) -> DataFrame:
     rows = docs.select(F.struct("*").alias("doc"), F.coalesce("text", F.lit("")).alias("_text"))
     rows = rows.withColumn("_words", words_of(text)).withColumn("_lines", worded)
     measures = F.struct(
-        F.array_join(F.filter("_lines", lambda line: ~line_fails(line)), "\n").alias("text"),
+        F.array_join(passing_lines(F.col("_lines")), "\n").alias("text"),
         F.size(words).cast("long").alias("n_words"),
         F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
