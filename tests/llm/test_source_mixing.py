@@ -52,7 +52,7 @@ def test_mixed_texts_are_pieces_of_their_documents(spark, pick, prose):
     rows = made_docs(pick, prose)
     docs = spark.createDataFrame(rows, SCHEMA)
     mixed = mixed_texts(docs, block=64)
-    assert mixed.columns == docs.columns
+    assert mixed.columns == [*docs.columns, "mix_shard", "mix_slot", "mix_offset"]
     whole, words = {r[0]: r[1] for r in rows}, 0
     for r in mixed.collect():
         assert r.text in whole[r.doc_id] and r.n_chars == len(r.text) and r.start == "x"
@@ -60,6 +60,35 @@ def test_mixed_texts_are_pieces_of_their_documents(spark, pick, prose):
     assert words == taken_words(*mix_plan(docs, block=64)).agg(F.sum("taken")).first()[0]
 
 
+def test_blocks_can_be_read_in_order(spark, pick, prose):
+    rows = made_docs(pick, prose)
+    mixed = mixed_texts(spark.createDataFrame(rows, SCHEMA), block=64).collect()
+    blocks = defaultdict(list)
+    for r in mixed:
+        blocks[r.mix_shard, r.mix_slot].append((r.mix_offset, len(r.text.split()), r.source))
+    assert sorted(blocks) == [(0, i) for i in range(len(blocks))]
+    short = set()
+    for pieces in blocks.values():
+        ends = [0]
+        for offset, words, _ in sorted(pieces, key=lambda p: p[0]):
+            assert offset == ends[-1]
+            ends.append(offset + words)
+        assert len({source for _, _, source in pieces}) == 1
+        if ends[-1] != 64:  # only the last block of a source is short
+            short.add((pieces[0][2], ends[-1]))
+    assert len(short) == len({source for source, _ in short})
+
+
+def test_repeated_rows_and_null_ids_take_part(spark, prose):
+    text, other = prose(3000), prose(900)
+    rows = [(1, text, "a", 0, "x")] * 3 + [(None, other, "b", 0, "x"), (None, prose(500), "b", 0, "x"), (1, other, "a", 0, "x")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    planned = taken_words(*mix_plan(docs, block=64)).agg(F.sum("taken")).first()[0]
+    mixed = mixed_texts(docs, block=64).collect()
+    assert sum(len(r.text.split()) for r in mixed) == planned
+    assert any(r.doc_id is None and r.text in other for r in mixed)
+
+
 def test_permutation_is_one(spark):
     for size in (1, 2, 7, 1000):
         got = spark.range(size).select(permuted(F.col("id"), F.lit(size), F.lit("k"))).collect()

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadlens.session import written
+
 CELLS = 1024  # pieces that each group is numbered in
 
 
@@ -39,3 +41,15 @@ def sampled_texts(docs: DataFrame, ids: DataFrame, most: int) -> DataFrame:
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     chosen = ids.orderBy(*order).limit(most).distinct()
     return docs.join(F.broadcast(chosen), "doc_id").orderBy(*order, F.xxhash64("text")).limit(most)
+
+
+def without_repeats(rows: DataFrame, by: list[str]) -> DataFrame:
+    """``rows`` with one row of those that are equal in the columns ``by``; NULLs count as equal.
+
+    Repeats are found by a hash, so only rows that may have one ever move.
+    """
+    key = F.xxhash64(*by)
+    again = written(rows.groupBy(key.alias("_key")).count().where("count > 1").select("_key"), "repeats")
+    keyed = rows.withColumn("_key", key)
+    one = keyed.join(again, "_key", "left_semi").dropDuplicates(by)
+    return keyed.join(again, "_key", "left_anti").unionByName(one).select(*rows.columns)

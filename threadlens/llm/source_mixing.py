@@ -4,7 +4,8 @@ The words of a source, text after text, are cut into blocks. Each source gets as
 as its target needs. All draws are dealt to the places of the output in a pseudorandom order,
 so a shard's source counts are a multinomial draw given the totals of the mix. The n-th draw of
 a source takes the block that a pseudorandom permutation of its block numbers has at n: no block
-comes again before all have come once. Reruns give the same mix.
+comes again before all have come once. The mix is read in order of shard, slot and place in the block.
+Reruns give the same mix.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadlens.llm.expressions import bound, running_start
+from threadlens.llm.expressions import bound, running_start, without_repeats
 from threadlens.llm.words import word_count
 from threadlens.session import written
 
@@ -66,7 +67,8 @@ def draws(targets: DataFrame, block: int, most: int) -> DataFrame:
     ).select("place", "_blocks", "_quota", "_from"), "quotas")
     total = F.lit(quotas.agg(F.coalesce(F.sum("_quota"), F.lit(0))).first()[0])
     spans = quotas.where("_quota > 0").select("*", F.explode(F.sequence(F.lit(0), F.col("_quota") - 1, F.lit(_STRIDE))).alias("_span"))
-    each = spans.repartition("place", "_span").select("*", F.explode(
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    each = spans.repartition(tasks, "place", "_span").select("*", F.explode(
         F.sequence(F.col("_span"), F.least("_quota", F.col("_span") + _STRIDE) - 1)).alias("_n"))
     place = permuted(F.col("_from") + F.col("_n"), total, F.lit("output"))
     index = permuted(F.pmod("_n", "_blocks"), F.col("_blocks"), F.col("place"), F.floor(F.col("_n") / F.col("_blocks")))
@@ -74,25 +76,33 @@ def draws(targets: DataFrame, block: int, most: int) -> DataFrame:
         "place", "block", F.floor(F.col("_at") / SHARD_BLOCKS).alias("shard"), F.pmod("_at", F.lit(SHARD_BLOCKS)).alias("slot"))
 
 
+def text_key() -> Column:
+    """What tells the texts of a mix apart. Rows that share it are copies."""
+    return F.xxhash64("doc_id", "text", "source")
+
+
 def mix_plan(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), percent: int = 150, most: int = 2,
              block: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
     """What the mix takes of each text.
 
     Returns two tables. The first has (doc_id, source, size, source_size, target, place, start) for each
-    row of ``docs``. The second has (place, start, doc_id, skip, words, shard, slot) for each piece of a
-    text in each place of the output: ``words`` words after the first ``skip``.
+    row of ``docs``. The second has (place, start, doc_id, key, skip, words, shard, slot, offset) for each
+    piece of a text in each place of the output: ``words`` words after the first ``skip``, which stand
+    ``offset`` words into the block. ``key`` is the text's ``text_key``.
     A text without words, or NULL, has size 0 and no pieces. Equal rows are separate texts.
     """
-    sized = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    sized = written(docs.select("doc_id", "source", text_key().alias("key"), word_count(F.col("text")).alias("size")), "sizes")
     targets = written(source_targets(sized, weights, percent, most), "targets")
     known = sized.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    placed = written(running_start(known, ["place"], ["doc_id", "size"], F.col("size"), "start"), "placed")
+    placed = written(running_start(known, ["place"], ["doc_id", "key"], F.col("size"), "start"), "placed")
     first, last = F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block)
-    cut = placed.where("size > 0").select("place", "start", "doc_id", "size", F.explode(F.sequence(first, last)).alias("block"))
+    cut = placed.where("size > 0").select("place", "start", "doc_id", "key", "size", F.explode(F.sequence(first, last)).alias("block"))
     skip = F.greatest(F.col("block") * block - F.col("start"), F.lit(0))
     upto = F.least((F.col("block") + 1) * block - F.col("start"), F.col("size"))
     pieces = cut.withColumn("skip", skip).withColumn("words", upto - skip).drop("size")
-    return placed, pieces.join(draws(targets, block, most), ["place", "block"]).drop("block")
+    pieces = pieces.withColumn("offset", F.greatest(F.col("start") - F.col("block") * block, F.lit(0)))
+    drawn = written(draws(targets, block, most), "draws")  # its size then decides how it is joined
+    return placed.drop("key"), pieces.join(drawn, ["place", "block"]).drop("block")
 
 
 def taken_words(placed: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -105,15 +115,21 @@ def taken_words(placed: DataFrame, pieces: DataFrame) -> DataFrame:
 def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: one row for each piece, with the columns of ``docs`` and its own ``text``.
 
-    A piece keeps the white space between its words. ``doc_id`` must name one text, as it is what
-    pieces are cut by; rows that repeat it would each be cut alike. Texts with NULL ids are left out.
+    ``mix_shard``, ``mix_slot`` and ``mix_offset`` give its place; columns of ``docs`` with these names are
+    replaced. In this order the pieces of each slot make up one block. A piece keeps the white space
+    between its words. Repeated rows and rows with a NULL doc_id take part like all others.
     """
     _, pieces = mix_plan(docs, **options)
-    takes = pieces.groupBy("doc_id").agg(F.collect_list(F.struct("skip", "words")).alias("_takes"))
+    takes = pieces.groupBy("key", F.col("doc_id").alias("_id")).agg(
+        F.collect_list(F.struct("skip", "words", "shard", "slot", "offset")).alias("_takes"))
     spaced = F.regexp_extract_all(F.col("_doc.text"), F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    cut = docs.select(F.col("doc_id").alias("_id"), F.struct("*").alias("_doc")).join(takes.withColumnRenamed("doc_id", "_id"), "_id")
-    texts = bound(spaced, lambda words: F.transform("_takes", lambda t: F.ltrim(
-        F.array_join(F.slice(words, t["skip"].cast("int") + 1, t["words"].cast("int")), ""))))
-    cut = cut.select("_doc", F.explode(texts).alias("_text"))
-    return cut.select(*(F.col("_text").alias(c) if c == "text" else F.length("_text").cast(t).alias(c) if c == "n_chars"
-                        else F.col("_doc")[c].alias(c) for c, t in docs.dtypes))
+    # The pieces of all copies of a text are cut from one of them.
+    one = without_repeats(docs, ["doc_id", "text", "source"]).select(text_key().alias("_key"), F.struct("*").alias("_doc"))
+    cut = one.join(takes, (F.col("_key") == F.col("key")) & F.col("_doc.doc_id").eqNullSafe(F.col("_id")))
+    texts = bound(spaced, lambda words: F.transform("_takes", lambda t: F.struct(
+        F.ltrim(F.array_join(F.slice(words, t["skip"].cast("int") + 1, t["words"].cast("int")), "")).alias("text"),
+        t["shard"].alias("mix_shard"), t["slot"].alias("mix_slot"), t["offset"].alias("mix_offset"))))
+    places = ["mix_shard", "mix_slot", "mix_offset"]
+    return cut.select("_doc", F.explode(texts).alias("_piece")).select(
+        *(F.col("_piece.text") if c == "text" else F.length("_piece.text").cast(t).alias(c) if c == "n_chars"
+          else F.col("_doc")[c].alias(c) for c, t in docs.dtypes if c not in places), *(F.col("_piece")[c].alias(c) for c in places))
