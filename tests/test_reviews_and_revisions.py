@@ -4,7 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from threadlens.plans.lexicon_review import scoring_route_quality, suggest_lexicon_terms
+from threadlens.plans.lexicon_review import lexicon_term_impact, scoring_route_quality, suggest_lexicon_terms
+from threadlens.plans.keywords import keyword_extraction, keyword_sentiment
 from threadlens.plans.revisions import report_revisions
 
 D1, D2, D3 = (dt.date(2031, 5, n) for n in (1, 2, 3))
@@ -38,6 +39,22 @@ def test_route_quality(spark, stop):
     assert got[3, "keywords"] == (1, 0, 0, 0, None, None) and got[3, "first_keyword"] == (1, 1, 0, 0, 0.0, None)
 
 
+def test_term_impact_equals_scoring_without_the_term(spark, stop):
+    lemmas, lexicon = tables(spark)
+    lexicon = lexicon.unionByName(spark.createDataFrame([("joy", "positive", 1.0), ("gone", "positive", 1.0)], lexicon.schema)).cache()
+    texts = ["grin", "grins", "grin, joy", "grin, wail", "wail", "cup", "joy, cup", "grin, joy, wail", "", None, "grin, grins, wail", "tea"]
+    posts = spark.createDataFrame([(D1, "a", str(i), t) for i, t in enumerate(texts)] + [(D2, "a", "0", "grin")], POSTS)
+    extracted = keyword_extraction(posts, stop).cache()
+    positive = lambda terms: {(r.run_date, r.link) for r in keyword_sentiment(extracted, lemmas, terms).where("result_score_double > 0").collect()}
+    now = positive(lexicon)
+    got = {r.term: r for r in lexicon_term_impact(posts, lemmas, lexicon, stop).collect()}
+    assert set(got) == {"grin", "wail", "cup", "joy", "gone"}
+    for term, row in got.items():
+        then = positive(lexicon.where(F.col("term") != term))
+        assert (row.n_lost, row.n_gained) == (len(now - then), len(then - now)), term
+    assert [got[t].n_posts for t in ("wail", "cup", "joy", "gone")] == [4, 2, 3, 0] and got["grin"].n_lost and got["wail"].n_gained
+
+
 def test_revisions(spark, stop):
     def at(day, hour=9):
         return dt.datetime(day.year, day.month, day.day, hour)

@@ -22,7 +22,7 @@ from threadlens.operators import ordering
 from threadlens.operators.sentiment import positive_terms, text_sentiment
 from threadlens.operators import links as link_ops
 from threadlens.operators import pages as page_ops
-from threadlens.plans import analytics, daily, harvest, lexicon_review, related, revisions
+from threadlens.plans import analytics, daily, harvest, lexicon_review, related, revisions, trends
 from threadlens.plans import keywords as kw
 from threadlens.plans import posts as posts_plan
 from threadlens.plans import report as report_plan
@@ -573,6 +573,18 @@ def scoring_route_quality_job(spark: SparkSession, folder: str) -> DataFrame:
     return lexicon_review.scoring_route_quality(_unified(spark, folder), _lemmas(spark, folder), _lexicon(spark, folder), _stop_words(spark))
 
 
+def lexicon_term_impact_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How many reported posts hang on each lexicon term."""
+    _start(spark)
+    return lexicon_review.lexicon_term_impact(_unified(spark, folder), _lemmas(spark, folder), _lexicon(spark, folder), _stop_words(spark))
+
+
+def keyword_bursts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a keyword is suddenly common across the posts of both eras."""
+    _start(spark)
+    return trends.keyword_bursts(_unified(spark, folder), _stop_words(spark))
+
+
 def related_reported_posts_job(spark: SparkSession, folder: str) -> DataFrame:
     """The five reported posts most similar to each reported post, to combine into one themed piece."""
     _start(spark)

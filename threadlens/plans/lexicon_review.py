@@ -1,8 +1,8 @@
-"""Work for the maintainers of the sentiment lexicon: terms to add, and how well the scoring routes do."""
+"""Work for the maintainers of the sentiment lexicon: terms to add or check, and how well the scoring routes do."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens import POST_KEY
@@ -52,3 +52,19 @@ def scoring_route_quality(posts: DataFrame, lemmas: DataFrame, lexicon: DataFram
         F.count_if(F.col("found") & F.col("_text")).alias("n_both"))
     share = lambda of: F.try_divide(F.col("n_both").cast("double"), F.col(of))
     return counts.withColumns({"precision": share("n_positive"), "recall": share("n_text_positive")})
+
+
+def lexicon_term_impact(posts: DataFrame, lemmas: DataFrame, lexicon: DataFrame, stop: list[str]) -> DataFrame:
+    """How many posts hang on each lexicon term: term, weight, n_posts, n_lost, n_gained.
+
+    ``n_posts`` have the term among their keywords. Without the term alone, ``n_lost`` of them would no longer
+    score above 0, and ``n_gained`` would newly do so. A term that no post matches has three zeros.
+    """
+    rows = written(keyword_extraction(posts.select(*POST_KEY, "text"), stop).select(*POST_KEY, "keywords_string"), "post_keywords")
+    matched = match_lexicon(lemmatize(tokenize_text(rows, POST_KEY, "keywords_string"), lemmas), lexicon).where("weight IS NOT NULL")
+    part = matched.groupBy(*POST_KEY, F.lower("lemma").alias("term")).agg(F.sum("weight").alias("part"))
+    score = F.sum("part").over(Window.partitionBy(*POST_KEY))  # a post has seven keywords at most
+    now, then = F.col("_score") > 0, F.col("_score") - F.col("part") > 0
+    counts = part.withColumn("_score", score).groupBy("term").agg(
+        F.count(F.lit(1)).alias("n_posts"), F.count_if(now & ~then).alias("n_lost"), F.count_if(~now & then).alias("n_gained"))
+    return lexicon.select("term", "weight").join(counts, "term", "left").fillna(0, ["n_posts", "n_lost", "n_gained"])
