@@ -50,6 +50,15 @@ def test_the_message_with_most_of_the_quotes_is_answered(spark):
     assert linked(spark, rows)[4] == (2, 2)
 
 
+def test_common_lines_together_name_the_message_that_holds_them(spark):
+    # Made-up messages; each line but the numbered ones stands in over 30 of them.
+    rows = [(i, i, "a", f"Yes.\nTea {i}.") for i in range(30)] + [(i, i, "b", f"Cake.\nTea {i}.") for i in range(30, 60)]
+    rows += [(70, 70, "c", "Yes.\nTea 70.\nCake."), (80, 80, "d", "> Yes.\nFine.\n> Cake."), (90, 90, "e", "> Yes.\nNo."),
+             (91, 91, "f", "Yes.\nCake."), (92, 92, "g", "> Cake.\nGood.\n> Yes."), (93, 93, "h", "> Tea 5.\nOr this?\n> Yes.")]
+    got = linked(spark, rows)
+    assert got[80] == (70, 70) and got[90] == (90, None) and got[92] == (92, None) and got[93] == (5, 5)
+
+
 def test_a_lead_in_without_a_quote_stays(spark):
     # Made-up messages; the last two are sent at the same time.
     rows = [(1, 10, "ann", "On his deathbed the author wrote:\nGoodbye."), (2, 20, "bob", "On Monday ann wrote:\n\n> Goodbye.\nSad."),

@@ -20,7 +20,7 @@ from threadlens.session import written
 
 QUOTE = r"^(?:\x20?>)+\x20?"
 LEAD_IN = r"^\s*(?:On|Am|Le|El)\b.{0,200}(?:wrote|schrieb|écrit|escribió)\s*:\s*$"
-MANY = 20  # a passage that more messages hold names none of them
+MANY = 20  # a passage that more earlier messages hold is common; see find_common_originals
 
 
 def quote_passages(body: Column) -> Column:
@@ -78,17 +78,52 @@ def quote_marks(passages: Column) -> Column:
     return bound(F.filter(keyed, lambda p: p["key"].isNotNull()), marks)
 
 
+def find_common_originals(marks: DataFrame, holders: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What common passages say about originals, without listing all messages that hold them.
+
+    Messages that hold the same common passages are alike to every reply, and so are replies that quote the same ones.
+    Such groups are compared instead of messages. Returns the replies (message_id, sent, level, asked), the holders
+    (message_id, sent, held) and how well their groups fit (asked, held, common), where a passage counts 1/n if n
+    messages hold it.
+    """
+    held = marks.where("level = 0")
+    since = holders.where(F.size("holders") > MANY).select("key", F.array_max("holders")["sent"].alias("since"))
+    common = written(held.join(since, "key").groupBy("key", "since").agg((1 / F.count(F.lit(1))).alias("share")), "common_passages")
+    keys = F.array_sort(F.collect_list("key")).alias("keys")
+    owners = written(held.join(common, "key").groupBy("message_id", "sent").agg(keys).withColumn("held", F.xxhash64("keys")), "common_holders")
+    quoted = marks.where("level > 0").join(common, "key").where("sent > since")
+    replies = written(quoted.groupBy("message_id", "sent", "level").agg(keys).withColumn("asked", F.xxhash64("keys")), "common_quotes")
+    passages = lambda rows, group: rows.dropDuplicates([group]).select(group, F.explode("keys").alias("key"))
+    fit = passages(replies, "asked").join(common, "key").join(passages(owners, "held"), "key").groupBy("asked", "held").agg(
+        F.round(F.sum("share"), 12).alias("common"))
+    return replies.drop("keys"), owners.drop("keys"), written(fit, "common_fit")
+
+
 def find_originals(marks: DataFrame) -> DataFrame:
     """(message_id, reply_to) of the replies among (message_id, sent, level, key)."""
-    # One holder more than MANY shows that a passage is common; the others are never listed.
+    # One holder more than MANY shows that a passage is common; the others are not listed.
     place = F.row_number().over(Window.partitionBy("key").orderBy("sent", "message_id"))
-    holders = marks.where("level = 0").withColumn("place", place).where(F.col("place") <= MANY + 1).groupBy("key").agg(
-        F.collect_list(F.struct("sent", "message_id")).alias("holders"))
+    holders = written(marks.where("level = 0").withColumn("place", place).where(F.col("place") <= MANY + 1).groupBy("key").agg(
+        F.collect_list(F.struct("sent", "message_id")).alias("holders")), "passage_holders")
     earlier = marks.where("level > 0").join(holders, "key").select(
         "message_id", "level", F.filter("holders", lambda h: h["sent"] < F.col("sent")).alias("holders"))
     found = earlier.withColumn("n", F.size("holders")).where(F.col("n").between(1, MANY)).select(
         "message_id", "level", "n", F.explode("holders").alias("from")).repartition("message_id")
-    scores = found.groupBy("message_id", "level", "from").agg(F.round(F.sum(1 / F.col("n")), 6).alias("score"), F.min("n").alias("fewest"))
+    scores = found.groupBy("message_id", "level", "from").agg(F.sum(1 / F.col("n")).alias("score"), F.min("n").alias("fewest"))
+
+    replies, owners, fit = find_common_originals(marks, holders)
+    known = scores.join(replies.drop("sent"), ["message_id", "level"], "left").join(
+        owners.select(F.col("message_id").alias("_from"), "held"), F.col("from.message_id") == F.col("_from"), "left").join(fit, ["asked", "held"], "left")
+    known = known.select("message_id", "level", "from", (F.col("score") + F.coalesce("common", F.lit(0.0))).alias("score"), "fewest")
+    # Of messages that fit equally well, the first two show whether one is alone.
+    first_two = lambda rows, group: rows.withColumn("_r", F.row_number().over(Window.partitionBy(*group).orderBy("from"))).where("_r <= 2").drop("_r")
+    members = first_two(owners.select("held", F.struct("sent", "message_id").alias("from")), ["held"])
+    best = first_two(fit.join(members, "held").select("asked", "common", "from"), ["asked", "common"])
+    others = replies.join(best, "asked").where(F.col("from.sent") < F.col("sent")).select(
+        "message_id", "level", "from", F.col("common").alias("score"), F.lit(MANY + 1).alias("fewest"))
+    scores = known.unionByName(others).groupBy("message_id", "level", "from").agg(
+        F.round(F.max("score"), 12).alias("score"), F.min("fewest").alias("fewest"))
+
     levels = scores.groupBy("message_id", "level").agg(
         F.sort_array(F.collect_list(F.struct("score", "from", "fewest")), asc=False).alias("best"))
     # An original holds a passage that no other message does, or more of the passages than any other.
