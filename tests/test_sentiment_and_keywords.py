@@ -4,7 +4,7 @@ import pytest
 
 from threadlens import POST_KEY
 from threadlens.operators.sentiment import text_sentiment
-from threadlens.plans.keywords import (first_keyword_sentiment, keyword_extraction, keyword_score_annotations,
+from threadlens.plans.keywords import (by_post, first_keyword_sentiment, keyword_extraction, keyword_score_annotations,
                                        keyword_sentiment)
 from threadlens.sources.dictionaries import parse_lemma_dictionary, parse_lexicon
 
@@ -65,3 +65,10 @@ def test_keywords_do_not_depend_on_other_posts_or_partitioning(posts, stop):
                 if r.link == "l1" and r.community == "A"][0]
     assert alone == together
     assert POST_KEY == ["run_date", "community", "link"]
+
+
+def test_more_text_is_shared_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("threadlens.plans.keywords.PART_CHARACTERS", 1000)
+    posts = spark.range(400).selectExpr("DATE '2031-05-01' AS run_date", "'a' AS community", "string(id) AS link", "repeat('tea ', 10) AS text")
+    assert by_post(posts.limit(20)).rdd.getNumPartitions() == 1
+    assert by_post(posts).rdd.getNumPartitions() == 17

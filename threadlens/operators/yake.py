@@ -82,11 +82,7 @@ def yake_term_scores(tokens: DataFrame, key: list[str], stop: list[str]) -> Data
 def _term_scores(words: DataFrame, tokens: DataFrame, key: list[str]) -> DataFrame:
     stats = _term_stats(words, key)
     non_stop_tf = F.when(~F.col("is_stop"), F.col("tf"))
-    doc = stats.groupBy(*key).agg(
-        F.max("tf").alias("max_tf"),
-        F.avg(non_stop_tf).alias("mean_tf"),
-        F.stddev_pop(non_stop_tf).alias("sd_tf"),
-    )
+    doc = Window.partitionBy(*key)
     n = F.size("sents")
     median = (F.get("sents", F.floor((n - 1) / 2).cast("int")) + F.get("sents", F.floor(n / 2).cast("int"))) / 2.0
     tf = F.col("tf")
@@ -95,7 +91,11 @@ def _term_scores(words: DataFrame, tokens: DataFrame, key: list[str]) -> DataFra
     if "n_sent" not in stats.columns:
         stats = stats.join(_sentence_counts(tokens, key), key)
     scored = (
-        stats.join(doc, key)
+        stats.withColumns({
+            "max_tf": F.max("tf").over(doc),
+            "mean_tf": F.avg(non_stop_tf).over(doc),
+            "sd_tf": F.stddev_pop(non_stop_tf).over(doc),
+        })
         .withColumn("case", F.greatest("tf_acronym", "tf_capitalised") / (1 + F.log(tf)))
         .withColumn("position", F.log(F.log(3 + median)))
         .withColumn("freq", tf / (F.col("mean_tf") + F.col("sd_tf")))

@@ -126,7 +126,7 @@ def backfill_reports(comment_lines: DataFrame, pages: DataFrame, communities: Da
 
 def all_reports(comment_lines: DataFrame, pages: DataFrame, communities: DataFrame, lemma_lines: DataFrame,
                 lexicon_lines: DataFrame, stop: list[str], needle: str = "forum.example") -> DataFrame:
-    """The rows ``backfill_reports`` stores, as one lazy plan without writing anything: the
+    """The rows ``backfill_reports`` stores, without its report table and dated folders: the
     comment-file report of every tree date and the stored-page report of every page date."""
     trees = report_posts(prepare_posts(comment_lines), lemma_lines, lexicon_lines, stop, needle)
     return trees.unionByName(page_report(pages, communities, lemma_lines, lexicon_lines, stop))

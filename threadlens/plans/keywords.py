@@ -10,25 +10,37 @@ from threadlens.functions.scalar import first_keyword, keywords_string, score_to
 from threadlens.operators.sentiment import text_sentiment
 from threadlens.operators.text import sentence_tokens
 from threadlens.operators.yake import keyword_lists, yake_keywords
+from threadlens.session import written
 
+PART_CHARACTERS = 500_000  # about how much text one task reads; its words take some hundred times as much memory
 
-def by_post(posts: DataFrame, key: list[str] = POST_KEY) -> DataFrame:
-    """Hash-partition posts by key once; every later per-post step reuses this partitioning."""
-    return posts.repartition(*key)
+
+def by_post(posts: DataFrame, key: list[str] = POST_KEY, text: str = "text") -> DataFrame:
+    """Hash-partition posts by key once; every later per-post step reuses this partitioning.
+
+    The posts are stored first, to know how much text they hold. The more it is, the more tasks share it, so that
+    none needs more memory for many posts than for few.
+    """
+    posts = written(posts, "posts_by_key")
+    size = posts.agg(F.sum(F.length(text))).first()[0] or 0
+    return posts.repartition(size // PART_CHARACTERS + 1, *key)
 
 
 def keyword_extraction(posts: DataFrame, stop: list[str], k: int = 7, sep: str = ", ",
                        key: list[str] = POST_KEY) -> DataFrame:
     """Add ``keywords`` (the ``k`` best YAKE keywords in rank order, [] when none) and
-    ``keywords_string`` (joined with ``sep``) to every post."""
+    ``keywords_string`` (joined with ``sep``) to every post.
+
+    The result is stored, as scoring reads it more than once."""
     docs = by_post(posts, key)
     ranked = yake_keywords(sentence_tokens(docs, key), key, stop, k)
     lists = keyword_lists(ranked, key)
     keywords = F.coalesce(F.col("keywords"), F.array().cast("array<string>"))
-    return (
+    return written(
         docs.join(lists, key, "left")
         .withColumn("keywords", keywords)
-        .withColumn("keywords_string", keywords_string(F.col("keywords"), sep))
+        .withColumn("keywords_string", keywords_string(F.col("keywords"), sep)),
+        "post_keywords",
     )
 
 
