@@ -40,7 +40,7 @@ def scoring_route_quality(posts: DataFrame, lemmas: DataFrame, lexicon: DataFram
     The routes score all keywords ('keywords') or only the best one ('first_keyword'); positive means above 0.
     Keywords are extracted once for both. ``precision`` and ``recall`` are NULL where nothing is positive to divide by.
     """
-    rows = written(keyword_extraction(posts.select(*POST_KEY, "text"), stop), "post_keywords")
+    rows = keyword_extraction(posts.select(*POST_KEY, "text"), stop)
     for route in (keyword_sentiment, first_keyword_sentiment):
         rows = route(rows, lemmas, lexicon).withColumn(f"_{route.__name__}", F.col("result_score_double") > 0).drop("result_score_double")
     rows = text_sentiment(rows, POST_KEY, "text", lemmas, lexicon)
@@ -60,7 +60,7 @@ def lexicon_term_impact(posts: DataFrame, lemmas: DataFrame, lexicon: DataFrame,
     ``n_posts`` have the term among their keywords. Without the term alone, ``n_lost`` of them would no longer
     score above 0, and ``n_gained`` would newly do so. A term that no post matches has three zeros.
     """
-    rows = written(keyword_extraction(posts.select(*POST_KEY, "text"), stop).select(*POST_KEY, "keywords_string"), "post_keywords")
+    rows = keyword_extraction(posts.select(*POST_KEY, "text"), stop)
     matched = match_lexicon(lemmatize(tokenize_text(rows, POST_KEY, "keywords_string"), lemmas), lexicon).where("weight IS NOT NULL")
     part = matched.groupBy(*POST_KEY, F.lower("lemma").alias("term")).agg(F.sum("weight").alias("part"))
     score = F.sum("part").over(Window.partitionBy(*POST_KEY))  # a post has seven keywords at most
