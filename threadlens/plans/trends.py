@@ -85,7 +85,7 @@ def find_bursts(hits: DataFrame, totals: DataFrame) -> DataFrame:
 
 def keyword_bursts(posts: DataFrame, stop: list[str]) -> DataFrame:
     """Periods in which one of the posts' seven best keywords is suddenly common; see ``find_bursts``."""
-    texts = written(posts.select(*POST_KEY, "text"), "post_texts")
-    keywords = keyword_extraction(texts, stop).select("run_date", F.explode(F.array_distinct("keywords")).alias("keyword"))
+    rows = keyword_extraction(posts.select(*POST_KEY, "text"), stop)
+    keywords = rows.select("run_date", F.explode(F.array_distinct("keywords")).alias("keyword"))
     hits = written(keywords.groupBy("keyword", "run_date").agg(F.count(F.lit(1)).alias("n")), "keyword_days")
-    return find_bursts(hits, texts.groupBy("run_date").agg(F.count(F.lit(1)).alias("n")))
+    return find_bursts(hits, rows.groupBy("run_date").agg(F.count(F.lit(1)).alias("n")))
