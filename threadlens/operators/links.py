@@ -60,7 +60,7 @@ def kept_links(listing_links: DataFrame, communities: DataFrame, base: str = BAS
 def daily_post_links(listing_links: DataFrame, communities: DataFrame, base: str = BASE_URL,
                      needle: str = "/user/") -> DataFrame:
     """``kept_links`` with ``link_pos``, their 0-based rank in page order (skew-safe, see ``index_within_groups``)."""
-    kept = kept_links(listing_links, communities, base, needle).drop("anchor_text")
+    kept = kept_links(listing_links.withColumn("anchor_text", F.lit("")), communities, base, needle).drop("anchor_text")
     return index_within_groups(kept, DAY_COMMUNITY, ["page_count", "url", "raw_pos"], "link_pos").select(*DAY_COMMUNITY, "link_pos", "link")
 
 
